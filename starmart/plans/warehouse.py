@@ -449,3 +449,49 @@ FROM k
 
 FACT_BUILD_SQL = _fact_sql(full=False)
 FACT_BUILD_FULL_GRAIN_SQL = _fact_sql(full=True)
+
+
+# ------------------------------------------------------------------ resolving against a loaded star
+
+def resolve_against_star(conformed: DataFrame, star: Star) -> DataFrame:
+    """Conformed lines with the surrogate keys of an existing star (NULL where unresolved).
+
+    Every lookup side is one row per natural key (the smallest key where a
+    dimension repeats one), broadcast behind a size check, so the join
+    cannot multiply lines.
+    """
+    years = first_key_per(star.dim_fecha, ["anio"], "fecha_key")
+    states = first_key_per(star.dim_estado, ["nombre_estado"], "estado_key").withColumnRenamed(
+        "nombre_estado", "estado"
+    )
+    mothers = first_key_per(star.dim_madre, MOTHER_NATURAL_KEY, "madre_key")
+    deliveries = first_key_per(star.dim_tipo_parto, ["tipo_parto"], "tipo_parto_key")
+    out = conformed.join(small_side(years), ["anio"], "left")
+    out = out.join(small_side(states), ["estado"], "left")
+    out = out.join(small_side(mothers), MOTHER_NATURAL_KEY, "left")
+    out = out.join(small_side(deliveries), ["tipo_parto"], "left")
+    return out.select("lote_id", "fila", *FACT_KEYS, "total_nacimientos")
+
+
+def feed_key_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conformed feed line resolved to the keys of the star stored in ``folder``."""
+    from starmart.sources.tables import read_star
+
+    return resolve_against_star(_conformed(spark, folder), read_star(spark, folder))
+
+
+FEED_KEY_RESOLUTION_SQL = f"""
+WITH c AS ({FEED_CONFORM_SQL})
+SELECT c.lote_id, c.fila, d.fecha_key, e.estado_key, m.madre_key, t.tipo_parto_key, c.total_nacimientos
+FROM c
+LEFT JOIN (SELECT anio, min(fecha_key) AS fecha_key FROM dim_fecha WHERE fecha_key IS NOT NULL GROUP BY anio) d
+  ON d.anio = c.anio
+LEFT JOIN (SELECT nombre_estado, min(estado_key) AS estado_key FROM dim_estado WHERE estado_key IS NOT NULL GROUP BY nombre_estado) e
+  ON e.nombre_estado = c.estado
+LEFT JOIN (SELECT grupo_edad, escolaridad, estado_civil, min(madre_key) AS madre_key FROM dim_madre
+           WHERE madre_key IS NOT NULL GROUP BY ALL) m
+  ON m.grupo_edad = c.grupo_edad AND m.escolaridad = c.escolaridad AND m.estado_civil = c.estado_civil
+LEFT JOIN (SELECT tipo_parto, min(tipo_parto_key) AS tipo_parto_key FROM dim_tipo_parto
+           WHERE tipo_parto_key IS NOT NULL GROUP BY tipo_parto) t
+  ON t.tipo_parto = c.tipo_parto
+"""
