@@ -495,3 +495,54 @@ LEFT JOIN (SELECT tipo_parto, min(tipo_parto_key) AS tipo_parto_key FROM dim_tip
            WHERE tipo_parto_key IS NOT NULL GROUP BY tipo_parto) t
   ON t.tipo_parto = c.tipo_parto
 """
+
+
+# ------------------------------------------------------------------ storage and ad hoc SQL
+
+def store_fact(spark: SparkSession, fact: DataFrame, target: str) -> DataFrame:
+    """Replace the fact stored at ``target`` (partitioned by year); return it read back."""
+    write_fact(fact, target)
+    return read_fact(spark, target)
+
+
+def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store ``folder``'s fact in the session warehouse, partitioned by year, and read it back."""
+    target = posixpath.join(default_target(spark), "fact_nacimientos")
+    return store_fact(spark, read_table(spark, folder, "fact_nacimientos"), target)
+
+
+def register_star(star: Star) -> None:
+    """Expose the star's tables to SQL as temporary views named as the tables."""
+    for name, df in star.tables().items():
+        df.createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, star: Star, statement: str) -> DataFrame:
+    """Run ad hoc SQL (CTEs included) over the star's tables."""
+    register_star(star)
+    return spark.sql(statement)
+
+
+# A sample ad hoc statement: chained common table expressions computing each
+# state's share of its region's births per year.
+REGION_SHARE_BY_STATE_STATEMENT = """
+WITH by_state AS (
+  SELECT d.anio, e.region, e.nombre_estado, SUM(f.total_nacimientos) AS nacimientos
+  FROM fact_nacimientos f
+  JOIN dim_fecha d ON d.fecha_key = f.fecha_key
+  JOIN dim_estado e ON e.estado_key = f.estado_key
+  GROUP BY d.anio, e.region, e.nombre_estado
+), by_region AS (
+  SELECT anio, region, SUM(nacimientos) AS region_total FROM by_state GROUP BY anio, region
+)
+SELECT s.anio, s.region, s.nombre_estado, s.nacimientos, r.region_total,
+       try_divide(CAST(s.nacimientos AS DOUBLE) * 100, r.region_total) AS pct_region
+FROM by_state s JOIN by_region r ON r.anio = s.anio AND r.region = s.region
+"""
+
+
+def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """A chained-CTE statement over the star in ``folder`` registered as SQL views."""
+    from starmart.sources.tables import read_star
+
+    return run_sql(spark, read_star(spark, folder), REGION_SHARE_BY_STATE_STATEMENT)
