@@ -16,7 +16,8 @@ from starmart.functions.text import strip_ws
 
 # Wide enough for any count or year a feed can carry, with room for a
 # fractional part such as ``2016.0``.
-_PARSE_DECIMAL = "decimal(38,9)"
+PARSE_DECIMAL = "decimal(38,9)"
+_PARSE_DECIMAL = PARSE_DECIMAL
 
 
 def _col(c: Column | str) -> Column:

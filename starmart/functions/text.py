@@ -11,14 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that Python's ``str.strip()`` treats as whitespace: the Unicode
-# White_Space set plus the four ASCII information separators (U+001C-U+001F).
-# Written as a Java regex character class.
-WHITESPACE_CLASS = (
-    r"[\u0009-\u000D\u001C-\u0020\u0085\u00A0\u1680\u2000-\u200A"
-    r"\u2028\u2029\u202F\u205F\u3000]"
-)
-
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# White_Space set plus the four ASCII information separators (U+001C-U+001F),
+# as code point ranges.
+WHITESPACE_RANGES = [
+    (0x0009, 0x000D), (0x001C, 0x0020), (0x0085, 0x0085), (0x00A0, 0x00A0), (0x1680, 0x1680),
+    (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000),
+]
+WHITESPACE_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_RANGES for c in range(lo, hi + 1))
 
 
 def _col(c: Column | str) -> Column:
@@ -28,10 +27,11 @@ def _col(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace; NULL stays NULL.
 
-    Spark's ``trim`` only removes the space character, so tabs and
-    no-break spaces would survive it.
+    Spark's one-argument ``trim`` only removes the space character, so
+    tabs and no-break spaces would survive it; ``btrim`` with the whole set
+    is a plain character scan, much cheaper than a regular expression.
     """
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def capitalize_first(c: Column | str) -> Column:

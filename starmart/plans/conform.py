@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import catalogs as cat
+from starmart.functions.numbers import PARSE_DECIMAL as _DECIMAL
 from starmart.functions.numbers import parse_truncated
 from starmart.functions.text import capitalize_first, strip_ws
 from starmart.sources.tables import read_feed, read_table
@@ -48,6 +49,16 @@ def teen_flag(raw: Column | str) -> Column:
     return F.coalesce(F.lower(_col(raw)).isin(cat.TRUE_FLAG_SPELLINGS), F.lit(False))
 
 
+def _education_from_key(key: Column, stripped: Column) -> tuple[Column, Column]:
+    is_default = key.isNull() | (key == cat.EDUCATION_UNSPECIFIED)
+    label = F.when(is_default, F.lit(cat.EDUCATION_LEVELS[2]))
+    level = F.when(is_default, F.lit(cat.EDUCATION_DEFAULT_LEVEL))
+    for lvl, name in enumerate(cat.EDUCATION_LEVELS):
+        label = label.when(key == name.lower(), F.lit(name))
+        level = level.when(key == name.lower(), F.lit(lvl))
+    return label.otherwise(stripped), level.otherwise(F.lit(cat.EDUCATION_DEFAULT_LEVEL))
+
+
 def education_label_and_level(raw: Column | str) -> tuple[Column, Column]:
     """(label, level 0-4) for a raw education text.
 
@@ -56,15 +67,7 @@ def education_label_and_level(raw: Column | str) -> tuple[Column, Column]:
     other text keeps its stripped spelling at level 2.
     """
     stripped = strip_ws(raw)
-    key = F.lower(stripped)
-    label = F.when(key.isNull() | (key == cat.EDUCATION_UNSPECIFIED), F.lit(cat.EDUCATION_LEVELS[2]))
-    level = F.when(
-        key.isNull() | (key == cat.EDUCATION_UNSPECIFIED), F.lit(cat.EDUCATION_DEFAULT_LEVEL)
-    )
-    for lvl, name in enumerate(cat.EDUCATION_LEVELS):
-        label = label.when(key == name.lower(), F.lit(name))
-        level = level.when(key == name.lower(), F.lit(lvl))
-    return label.otherwise(stripped), level.otherwise(F.lit(cat.EDUCATION_DEFAULT_LEVEL))
+    return _education_from_key(F.lower(stripped), stripped)
 
 
 def education_level_of_label(label: Column | str) -> Column:
@@ -122,34 +125,68 @@ def decade_label(year: Column | str) -> Column:
 
 # ---------------------------------------------------------------- feed jobs
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Round-robin a coarse input over the session's cores before heavy per-row work.
+
+    A large feed arrives as many files and already has more input splits
+    than cores, so this is then a no-op; a feed stored as one or two big
+    files would otherwise be conformed by one or two tasks.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
+
+
 def conform_lines(raw: DataFrame) -> DataFrame:
-    """Typed, conformed values of each raw line (copies not yet removed)."""
-    label, level = education_label_and_level("escolaridad")
-    return raw.select(
+    """Typed, conformed values of each raw line (copies not yet removed).
+
+    Stripping runs once per column in a first projection; the labels are
+    derived from the stripped values in a second one, which the optimizer
+    keeps separate rather than repeat the string work in every branch.
+    """
+    stripped = raw.select(
         F.col("lote_id").cast("bigint").alias("lote_id"),
         F.col("fila").cast("int").alias("fila"),
-        year_value("anio").alias("anio"),
+        strip_ws("anio").alias("_anio"),
         strip_ws("estado").alias("estado"),
-        padded_label("grupo_edad", cat.UNSPECIFIED).alias("grupo_edad"),
-        teen_flag("is_adolescente").alias("is_adolescente"),
+        strip_ws("grupo_edad").alias("_grupo"),
+        F.lower("is_adolescente").alias("_flag"),
+        strip_ws("escolaridad").alias("_edu"),
+        strip_ws("estado_civil").alias("_civil"),
+        strip_ws("tipo_parto").alias("_parto"),
+        strip_ws("institucion").alias("_inst"),
+        strip_ws("lugar_parto").alias("_lugar"),
+        strip_ws("total_nacimientos").alias("_total"),
+    ).withColumn("_edu_key", F.lower("_edu"))
+    label, level = _education_from_key(F.col("_edu_key"), F.col("_edu"))
+    return stripped.select(
+        "lote_id",
+        "fila",
+        F.col("_anio").try_cast(_DECIMAL).try_cast("int").alias("anio"),
+        "estado",
+        F.coalesce("_grupo", F.lit(cat.UNSPECIFIED)).alias("grupo_edad"),
+        F.coalesce(F.col("_flag").isin(cat.TRUE_FLAG_SPELLINGS), F.lit(False)).alias("is_adolescente"),
         label.alias("escolaridad"),
         level.alias("nivel_escolar"),
-        capitalized_label("estado_civil").alias("estado_civil"),
-        capitalized_label("tipo_parto").alias("tipo_parto"),
-        padded_label("institucion", cat.UNSPECIFIED).alias("institucion"),
-        padded_label("lugar_parto", cat.DEFAULT_PLACE).alias("lugar_parto"),
-        count_value("total_nacimientos").alias("total_nacimientos"),
+        F.coalesce(capitalize_first("_civil"), F.lit(cat.UNSPECIFIED)).alias("estado_civil"),
+        F.coalesce(capitalize_first("_parto"), F.lit(cat.UNSPECIFIED)).alias("tipo_parto"),
+        F.coalesce("_inst", F.lit(cat.UNSPECIFIED)).alias("institucion"),
+        F.coalesce("_lugar", F.lit(cat.DEFAULT_PLACE)).alias("lugar_parto"),
+        F.coalesce(F.col("_total").try_cast(_DECIMAL).try_cast("bigint"), F.lit(0).cast("bigint"))
+        .alias("total_nacimientos"),
     )
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per (lote_id, fila).
 
-    Copies of a line are identical, so keeping any one of them is exact.
-    Spark plans this as a partial (map-side) de-duplication, one shuffle on
-    the line key, and a final de-duplication.
+    Copies of a line are identical whole lines (a (lote_id, fila) pair
+    always carries the same line), so a plain ``distinct`` over the
+    conformed values removes exactly the copies.  It plans as a hash
+    aggregate on the grouping keys alone, with map-side de-duplication
+    before the one shuffle; ``dropDuplicates(keys)`` would instead carry
+    ``first()`` buffers of strings and fall back to a sort-based aggregate.
     """
-    return df.dropDuplicates(["lote_id", "fila"])
+    return df.distinct()
 
 
 def conform_feed(raw: DataFrame) -> DataFrame:
@@ -182,7 +219,7 @@ def rejected(conformed: DataFrame) -> DataFrame:
 
 def feed_conform(spark: SparkSession, folder: str) -> DataFrame:
     """The conformed feed of the landing table in ``folder``."""
-    return conform_feed(read_feed(spark, folder))
+    return conform_feed(spread(read_feed(spark, folder)))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,13 +232,11 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def _raw_value_lines(raw: DataFrame, column: str) -> DataFrame:
     """(raw, lineas): each distinct raw value and the distinct lines carrying it.
 
-    De-duplicating (lote_id, fila, value) first keeps the per-value count
-    exact while letting partial aggregation shrink the data before the
-    shuffle; a hot value only ever sends one partial count per task.
+    Copies of a line are identical, so de-duplicating (lote_id, fila,
+    value) keeps the per-value count exact; the per-value count then uses
+    partial aggregation, so a hot value sends one partial count per task.
     """
-    lines = raw.select("lote_id", "fila", F.col(column).alias("raw")).dropDuplicates(
-        ["lote_id", "fila"]
-    )
+    lines = raw.select("lote_id", "fila", F.col(column).alias("raw")).distinct()
     return lines.groupBy("raw").agg(F.count(F.lit(1)).alias("lineas"))
 
 
@@ -233,8 +268,8 @@ def label_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     The five columns are unpivoted with ``stack`` in one pass over the
     feed, so the table is scanned once whatever the number of columns.
     """
-    raw = read_feed(spark, folder).dropDuplicates(["lote_id", "fila"])
     cols = list(LABEL_RULES)
+    raw = read_feed(spark, folder).select("lote_id", "fila", *cols).distinct()
     stacked = raw.select(
         F.inline(
             F.array(*[F.struct(F.lit(c).alias("columna"), F.col(c).alias("raw")) for c in cols])
@@ -290,7 +325,7 @@ def period_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_cast(spark: SparkSession, folder: str) -> DataFrame:
     """How each raw year and count spelling becomes a number."""
-    raw = read_feed(spark, folder).dropDuplicates(["lote_id", "fila"])
+    raw = read_feed(spark, folder).select("lote_id", "fila", "anio", "total_nacimientos").distinct()
     stacked = raw.select(
         F.inline(
             F.array(

@@ -36,6 +36,7 @@ from starmart.plans.conform import (
     enrich_state,
     period_label,
     rejected,
+    spread,
 )
 from starmart.session import cut_lineage, warehouse_root
 from starmart.sources.tables import FACT_SCHEMA, Star, read_feed, read_table
@@ -185,9 +186,10 @@ def build_star(conformed: DataFrame, catalog: DataFrame, delivery_grain: str = "
     """
     grain = cut_lineage(reduce_to_grain(conformed))
     dim_fecha = build_dim_fecha(grain)
-    dim_estado = cut_lineage(build_dim_estado(grain, catalog))
-    dim_madre = cut_lineage(build_dim_madre(grain))
-    dim_tipo_parto = cut_lineage(build_dim_tipo_parto(grain))
+    # Key numbering checkpoints its own input, so the dimensions are stable.
+    dim_estado = build_dim_estado(grain, catalog)
+    dim_madre = build_dim_madre(grain)
+    dim_tipo_parto = build_dim_tipo_parto(grain)
     fact = build_fact(grain, dim_estado, dim_madre, dim_tipo_parto, delivery_grain)
     star = Star(fact=fact, dim_fecha=dim_fecha, dim_estado=dim_estado, dim_madre=dim_madre,
                 dim_tipo_parto=dim_tipo_parto)
@@ -272,7 +274,7 @@ def run_load(
     ``LoadCheckFailed`` when ``raise_on_failure``).  A failed warning only
     reports.  Re-running on the same input rewrites identical tables.
     """
-    conformed = conform_feed(raw)
+    conformed = conform_feed(spread(raw))
     built = build_star(conformed, catalog)
     fact = cut_lineage(built.star.fact)
     report_rows = [r.asDict() for r in check_report(fact, load_check_list(expected_states)).collect()]
@@ -323,7 +325,7 @@ def read_written_star(spark: SparkSession, target: str) -> Star:
 # ------------------------------------------------------------------ jobs over a folder
 
 def _conformed(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_feed(read_feed(spark, folder))
+    return conform_feed(spread(read_feed(spark, folder)))
 
 
 def dim_year_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,9 +353,9 @@ def _fact_from_folder(spark: SparkSession, folder: str, delivery_grain: str) ->
     catalog = read_table(spark, folder, "state_catalog")
     return build_fact(
         grain,
-        cut_lineage(build_dim_estado(grain, catalog)),
-        cut_lineage(build_dim_madre(grain)),
-        cut_lineage(build_dim_tipo_parto(grain)),
+        build_dim_estado(grain, catalog),
+        build_dim_madre(grain),
+        build_dim_tipo_parto(grain),
         delivery_grain,
     )
 
