@@ -637,3 +637,46 @@ SELECT f.nacimiento_id, d.anio, e.nombre_estado, e.region, e.zona, m.grupo_edad,
 FROM fact_nacimientos f JOIN dim_fecha d USING (fecha_key) JOIN dim_estado e USING (estado_key)
 JOIN dim_madre m USING (madre_key) JOIN dim_tipo_parto t USING (tipo_parto_key)
 """
+
+
+def profile_coverage_by_year_of(star: Star) -> DataFrame:
+    """Per year: standard mother profiles present with births, out of all possible.
+
+    A standard profile is a known age band x education label x marital
+    status (6 x 5 x 4 = 120); the possible count is the product of the
+    vocabularies, not read from the data.
+    """
+    joined = star_join(star, ["dim_fecha", "dim_madre"])
+    standard = (
+        F.col("grupo_edad").isin(cat.AGE_BANDS)
+        & F.col("escolaridad").isin(cat.EDUCATION_LEVELS)
+        & F.col("estado_civil").isin(cat.MARITAL_STATUSES)
+    )
+    possible = len(cat.AGE_BANDS) * len(cat.EDUCATION_LEVELS) * len(cat.MARITAL_STATUSES)
+    per_profile = joined.where(standard).groupBy("anio", "grupo_edad", "escolaridad", "estado_civil").agg(
+        F.sum(T).alias("_n")
+    ).where(F.col("_n") > 0)
+    return per_profile.groupBy("anio").agg(F.count(F.lit(1)).cast("long").alias("perfiles")).select(
+        "anio", "perfiles", F.lit(possible).cast("long").alias("posibles"),
+        (F.col("perfiles") * 100.0 / F.lit(possible)).alias("pct_cobertura"),
+    )
+
+
+def profile_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the 120 standard mother profiles carry births in each year."""
+    return profile_coverage_by_year_of(read_star(spark, folder))
+
+
+PROFILE_COVERAGE_BY_YEAR_SQL = """
+WITH p AS (
+  SELECT d.anio, m.grupo_edad, m.escolaridad, m.estado_civil, SUM(f.total_nacimientos) AS n
+  FROM fact_nacimientos f JOIN dim_fecha d USING (fecha_key) JOIN dim_madre m USING (madre_key)
+  WHERE m.grupo_edad IN ('< 15', '15-19', '20-24', '25-29', '30-34', '35+')
+    AND m.escolaridad IN ('Sin escolaridad', 'Primaria', 'Secundaria', 'Media superior', 'Superior')
+    AND m.estado_civil IN ('Soltera', 'Casada', 'Unión libre', 'Otro')
+  GROUP BY ALL HAVING SUM(f.total_nacimientos) > 0
+)
+SELECT anio, CAST(COUNT(*) AS BIGINT) AS perfiles, CAST(120 AS BIGINT) AS posibles,
+       COUNT(*) * 100.0 / 120 AS pct_cobertura
+FROM p GROUP BY anio
+"""
