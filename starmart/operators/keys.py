@@ -1,12 +1,10 @@
 """Surrogate keys and natural-key lookups.
 
-Consecutive keys are assigned without a global single-partition window:
-rows are range-partitioned and sorted on the key order, each row takes its
-position inside its partition, and a table of per-partition counts (one row
-per partition, so its size is bounded by the partition count, not the data)
-supplies each partition's starting offset.  The numbered input is
-checkpointed first, so a lost executor cannot recompute it in another
-order.
+Consecutive keys never use a single-partition window over unbounded data:
+past a checked row bound, rows are range-partitioned and sorted on the key
+order, each row takes its position inside its partition, and a table of
+per-partition counts (one row per partition, so its size is bounded by the
+partition count, not the data) supplies each partition's starting offset.
 """
 
 from __future__ import annotations
@@ -27,14 +25,34 @@ def _sort_col(c: Column | str) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-def consecutive_ids(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+# Up to this many rows, keys are numbered with one sorted window (one task);
+# beyond it, by range partitions and per-partition offsets.
+SINGLE_TASK_NUMBERING_ROWS = 1_000_000
+
+
+def consecutive_ids(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    single_task_rows: int = SINGLE_TASK_NUMBERING_ROWS,
+) -> DataFrame:
     """Add ``name`` = 1..n (long) following ``order``, ascending, nulls first.
 
     ``order`` should be a total order over the rows for a deterministic
-    result; ties are numbered in an unspecified but stable order.
+    result.  The input is checkpointed once.  When it has at most
+    ``single_task_rows`` rows (a bounded count of the checkpointed data),
+    a ``row_number`` over the sorted rows numbers them in one task, which
+    is deterministic for a total order.  Larger inputs are
+    range-partitioned and sorted, each row takes its position inside its
+    partition, and a table of per-partition counts (one row per partition)
+    gives each partition its starting offset; that numbered table is
+    checkpointed so a lost executor cannot recompute it in another order.
     """
     sort_cols = [_sort_col(c) for c in order]
-    ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    base = cut_lineage(df)
+    if fits_broadcast(base, single_task_rows):
+        return base.withColumn(name, F.row_number().over(Window.orderBy(*sort_cols)).cast("long"))
+    ranged = base.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     tagged = cut_lineage(
         ranged.withColumn("_part", F.spark_partition_id()).withColumn(
             "_pos", F.monotonically_increasing_id()

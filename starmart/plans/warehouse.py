@@ -32,6 +32,7 @@ from starmart.plans.conform import (
     conform_feed,
     conform_lines,
     decade_label,
+    education_level_of_label,
     distinct_lines,
     enrich_state,
     period_label,
@@ -63,6 +64,45 @@ def reduce_to_grain(conformed: DataFrame) -> DataFrame:
     )
 
 
+# Grain of the declared fact: the delivery type alone, plus the teen flag the
+# mother dimension needs.
+TYPE_GRAIN = ["anio", "estado", "grupo_edad", "is_adolescente", "escolaridad", "estado_civil", "tipo_parto"]
+
+
+@dataclass(frozen=True)
+class ReducedFeed:
+    """The conformed feed reduced in one pass to what a declared-grain load needs.
+
+    ``cells`` holds one row per ``TYPE_GRAIN`` value with summed births;
+    ``deliveries`` one row per distinct (type, institution, place).
+    """
+
+    cells: DataFrame
+    deliveries: DataFrame
+
+
+def reduce_for_load(conformed: DataFrame) -> ReducedFeed:
+    """One pass, two grouping sets: the fact-grain cells and the delivery triples.
+
+    The education level is left out of the grouping (it follows from the
+    label) and re-derived afterwards.  The combined result is bounded by
+    the attribute domains and is checkpointed once.
+    """
+    cols = TYPE_GRAIN + ["institucion", "lugar_parto"]
+    reduced = cut_lineage(
+        conformed.groupingSets([TYPE_GRAIN, DELIVERY_NATURAL_KEY], *cols).agg(
+            F.sum("total_nacimientos").alias("total_nacimientos"),
+            F.count(F.lit(1)).alias("lineas"),
+            F.grouping("institucion").alias("_cells"),
+        )
+    )
+    cells = reduced.where(F.col("_cells") == 1).select(
+        *TYPE_GRAIN, education_level_of_label("escolaridad").alias("nivel_escolar"), "total_nacimientos", "lineas"
+    )
+    deliveries = reduced.where(F.col("_cells") == 0).select(*DELIVERY_NATURAL_KEY)
+    return ReducedFeed(cells=cells, deliveries=deliveries)
+
+
 # ------------------------------------------------------------------ dimensions
 
 def build_dim_fecha(conformed: DataFrame) -> DataFrame:
@@ -180,16 +220,21 @@ class BuiltStar:
 def build_star(conformed: DataFrame, catalog: DataFrame, delivery_grain: str = "type") -> BuiltStar:
     """Dimensions, fact and rejected lines from a conformed feed.
 
-    The feed is first reduced to its natural-attribute grain and that
-    small table is checkpointed, so the four dimensions and the fact do
-    not each re-read the feed.
+    The feed is first reduced in one pass (grouping sets) to the fact's
+    grain cells and the delivery triples; that small table is checkpointed,
+    so the four dimensions and the fact do not each re-read the feed.
     """
-    grain = cut_lineage(reduce_to_grain(conformed))
+    if delivery_grain == "type":
+        reduced = reduce_for_load(conformed)
+        grain, deliveries = reduced.cells, reduced.deliveries
+    else:
+        grain = cut_lineage(reduce_to_grain(conformed))
+        deliveries = grain
     dim_fecha = build_dim_fecha(grain)
     # Key numbering checkpoints its own input, so the dimensions are stable.
     dim_estado = build_dim_estado(grain, catalog)
     dim_madre = build_dim_madre(grain)
-    dim_tipo_parto = build_dim_tipo_parto(grain)
+    dim_tipo_parto = build_dim_tipo_parto(deliveries)
     fact = build_fact(grain, dim_estado, dim_madre, dim_tipo_parto, delivery_grain)
     star = Star(fact=fact, dim_fecha=dim_fecha, dim_estado=dim_estado, dim_madre=dim_madre,
                 dim_tipo_parto=dim_tipo_parto)
@@ -349,15 +394,8 @@ def dim_delivery_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fact_from_folder(spark: SparkSession, folder: str, delivery_grain: str) -> DataFrame:
-    grain = cut_lineage(reduce_to_grain(_conformed(spark, folder)))
-    catalog = read_table(spark, folder, "state_catalog")
-    return build_fact(
-        grain,
-        build_dim_estado(grain, catalog),
-        build_dim_madre(grain),
-        build_dim_tipo_parto(grain),
-        delivery_grain,
-    )
+    built = build_star(_conformed(spark, folder), read_table(spark, folder, "state_catalog"), delivery_grain)
+    return built.star.fact
 
 
 def fact_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,13 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder.
-
-    Used where a result must not be recomputed differently after a lost
-    executor, for example before numbering rows by partition.
+    """Materialise ``df`` as a Parquet staging table in the checkpoint folder.
+
+    Used where a result must not be recomputed (differently, or at all)
+    after a lost executor, for example before numbering rows by partition,
+    and where several jobs read one expensive intermediate.  Writing a
+    table computes ``df`` once; ``DataFrame.checkpoint`` would compute it
+    twice (one job to count, one to write) unless it were also cached.  The
+    staged table is columnar, so later reads prune columns.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -84,3 +84,13 @@ def test_lookup_key_unique_raises_on_repeated_natural_key(spark):
     lines = spark.createDataFrame([("x",), ("y",), ("z",), (None,)], "name string")
     got = {(r["name"], r["k"]) for r in lookup_key(lines, dim, ["name"], "k").collect()}
     assert got == {("x", 1), ("y", 3), ("z", None), (None, None)}
+
+
+def test_consecutive_ids_large_path_matches_row_number(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice([None, 1, 2]), rnd.choice(["a", "b", None]), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k1 int, k2 string, id int").repartition(5)
+    got = consecutive_ids(df, ["k1", "k2", "id"], "n", single_task_rows=10).select("id", "n")
+    w = Window.orderBy(F.col("k1").asc_nulls_first(), F.col("k2").asc_nulls_first(), "id")
+    expected = df.select("id", F.row_number().over(w).cast("long").alias("n"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
