@@ -59,24 +59,20 @@ FROM birth_feed"""
 
 
 def approx_profile(raw: DataFrame, columns: list[str] = FEED_TEXT_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """Rows, nulls and a HyperLogLog++ distinct estimate per column, in one pass.
-
-    Each column's sketch is built per task and merged, so there is no
-    shuffle of values at all; ``rsd`` 0.01 keeps the estimate well within
-    5% of the exact count.
+    """Rows, nulls and a HyperLogLog++ distinct estimate per column.
+
+    The columns are unpivoted and grouped by column name, so each task
+    keeps one sketch per column and the shuffle carries one partial sketch
+    per (task, column), never the values themselves.  ``rsd`` 0.01 keeps
+    the estimate well within 5% of the exact count.  (One aggregate with a
+    sketch per column in a single row builds one very wide buffer, which
+    is much slower to generate and run.)
     """
-    aggs = [F.count(F.lit(1)).alias("_filas")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nul{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_dis{i}"))
-    one = raw.agg(*aggs)
-    return one.select(F.inline(F.array(*[
-        F.struct(
-            F.lit(c).alias("columna"), F.col("_filas").cast("long").alias("filas"),
-            F.col(f"_nul{i}").cast("long").alias("nulos"), F.col(f"_dis{i}").cast("long").alias("distintos_aprox"),
-        )
-        for i, c in enumerate(columns)
-    ])))
+    return _stacked(raw, columns).groupBy("columna").agg(
+        F.count(F.lit(1)).cast("long").alias("filas"),
+        F.count_if(F.col("raw").isNull()).cast("long").alias("nulos"),
+        F.approx_count_distinct("raw", rsd).cast("long").alias("distintos_aprox"),
+    )
 
 
 def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
