@@ -48,3 +48,8 @@ def blank_to_null(c: Column | str) -> Column:
     """NULL for values that are empty after stripping whitespace."""
     s = strip_ws(c)
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
+
+
+def zone_from_region(c: Column | str) -> Column:
+    """Zone name of a region: lower-cased, without '-sureste' ('Sur-Sureste' gives 'sur')."""
+    return F.replace(F.lower(_col(c)), F.lit("-sureste"), F.lit(""))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions import catalogs as cat
 from starmart.functions.numbers import PARSE_DECIMAL as _DECIMAL
 from starmart.functions.numbers import parse_truncated
-from starmart.functions.text import capitalize_first, strip_ws
+from starmart.functions.text import capitalize_first, strip_ws, zone_from_region
 from starmart.sources.tables import read_feed, read_table
 
 CONFORMED_COLUMNS = [
@@ -305,8 +305,9 @@ def enrich_state(df: DataFrame, catalog: DataFrame, name_col: str) -> DataFrame:
         F.col("zona").alias("_zona"),
     )
     joined = df.join(F.broadcast(geo), F.col(name_col) == F.col("_nombre"), "left")
-    return joined.withColumn("region", F.coalesce("_region", F.lit(cat.FALLBACK_REGION))).withColumn(
-        "zona", F.coalesce("_zona", F.lit(cat.FALLBACK_ZONE))
+    region = F.coalesce("_region", F.lit(cat.FALLBACK_REGION))
+    return joined.withColumn("region", region).withColumn(
+        "zona", F.coalesce("_zona", zone_from_region(region))
     ).drop("_nombre", "_region", "_zona")
 
 

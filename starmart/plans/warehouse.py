@@ -586,3 +586,31 @@ def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.sources.tables import read_star
 
     return run_sql(spark, read_star(spark, folder), REGION_SHARE_BY_STATE_STATEMENT)
+
+
+# ------------------------------------------------------------------ catalog
+
+STAR_TABLES = ["dim_fecha", "dim_estado", "dim_madre", "dim_tipo_parto", "fact_nacimientos"]
+
+
+def register_warehouse(spark: SparkSession, target: str, database: str = "nacimientos_dwh") -> DataFrame:
+    """Register the star tables stored under ``target`` in the session catalog.
+
+    Creates ``database`` if needed and one external Parquet table per
+    stored table (the fact keeps its year partitions, which are then
+    discovered).  Tables already registered are left as they are.
+    Returns the database's table list.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in STAR_TABLES:
+        path = posixpath.join(target, name)
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+            if name == "fact_nacimientos":
+                spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
+    return list_tables(spark, database)
+
+
+def list_tables(spark: SparkSession, database: str = "nacimientos_dwh") -> DataFrame:
+    """The tables registered in ``database`` (name and whether temporary)."""
+    return spark.sql(f"SHOW TABLES IN {database}").select("tableName", "isTemporary")

@@ -176,3 +176,43 @@ def test_incremental_runs_converge_to_one_shot(spark):
     assert total(wh.births_by_natural_key()) == total(
         conform.accepted(conform.feed_conform(spark, folder)).join(batches.select("lote_id"), "lote_id", "left_semi")
     )
+
+
+def test_written_star_registers_in_catalog(spark):
+    folder = data_folder(SMALL)
+    target = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "dwh")
+    star = read_star(spark, folder)
+    for name, df in star.tables().items():
+        if name == "fact_nacimientos":
+            warehouse.write_fact(df, os.path.join(target, name))
+        else:
+            warehouse.write_dimension(df, os.path.join(target, name))
+    names = {r["tableName"] for r in warehouse.register_warehouse(spark, target, "starmart_test_dwh").collect()}
+    assert names == set(warehouse.STAR_TABLES)
+    assert spark.table("starmart_test_dwh.fact_nacimientos").count() == star.fact.count()
+
+
+def test_zone_follows_region(spark):
+    from starmart.functions.text import zone_from_region
+
+    df = spark.createDataFrame([("Sur-Sureste",), ("Centro",), ("Norte",)], "r string")
+    assert [r[0] for r in df.select(zone_from_region("r")).collect()] == ["sur", "centro", "norte"]
+
+
+def test_load_on_clean_feed_writes_and_rewrites_identically(spark):
+    folder = data_folder(SMALL)
+    # The feed without its negative counts, so every error check passes.
+    raw = read_feed(spark, folder).where(F.coalesce(conform.count_value("total_nacimientos") >= 0, F.lit(True)))
+    catalog = read_table(spark, folder, "state_catalog")
+    target = os.path.join(tempfile.mkdtemp(prefix="load-"), "dwh")
+    report = {r["check_name"]: r for r in warehouse.run_load(spark, raw, catalog, target).collect()}
+    assert report["negative_counts"]["passed"] and report["null_keys"]["passed"]
+    assert any(p.startswith("fecha_key=") for p in os.listdir(os.path.join(target, "fact_nacimientos")))
+    first = {n: sorted(df.collect()) for n, df in warehouse.read_written_star(spark, target).tables().items()}
+    warehouse.run_load(spark, raw, catalog, target)
+    second = {n: sorted(df.collect()) for n, df in warehouse.read_written_star(spark, target).tables().items()}
+    assert first == second
+    built = warehouse.build_star(conform.conform_feed(raw), catalog).star.fact
+    assert total(built) == total(warehouse.read_written_star(spark, target).fact)
+    rejects = spark.read.parquet(os.path.join(target, "feed_rejects"))
+    assert total(rejects) + total(built) == total(conform.conform_feed(raw))
