@@ -19,6 +19,7 @@ from starmart.functions import catalogs as cat
 from starmart.functions.numbers import PARSE_DECIMAL as _DECIMAL
 from starmart.functions.numbers import parse_truncated
 from starmart.functions.text import capitalize_first, strip_ws, zone_from_region
+from starmart.session import replace_table, warehouse_table_path
 from starmart.sources.tables import read_feed, read_table
 
 CONFORMED_COLUMNS = [
@@ -223,8 +224,21 @@ def feed_conform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine view: conformed lines missing their year or state."""
-    return rejected(feed_conform(spark, folder))
+    """Quarantine conformed lines missing their year or state; return the quarantine table.
+
+    Only the five columns the rejection rule needs are read from the feed,
+    and only rejected lines reach the de-duplication shuffle.
+    """
+    raw = spread(read_feed(spark, folder)).select("lote_id", "fila", "anio", "estado", "total_nacimientos")
+    lines = raw.select(
+        F.col("lote_id").cast("bigint").alias("lote_id"),
+        F.col("fila").cast("int").alias("fila"),
+        year_value("anio").alias("anio"),
+        strip_ws("estado").alias("estado"),
+        count_value("total_nacimientos").alias("total_nacimientos"),
+    )
+    quarantine = rejected(lines).distinct()
+    return replace_table(quarantine, warehouse_table_path(spark, "feed_rejects"))
 
 
 # ---------------------------------------------------------------- cleaning audits

@@ -24,20 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import catalogs as cat
+from starmart.functions.text import strip_ws
 from starmart.operators.checks import Check, any_null, check_report, count_where
 from starmart.operators.keys import consecutive_ids, first_key_per, small_side
 from starmart.plans.conform import (
     FEED_CONFORM_SQL,
     accepted,
     conform_feed,
-    conform_lines,
+    count_value,
     decade_label,
     education_level_of_label,
-    distinct_lines,
     enrich_state,
     period_label,
     rejected,
     spread,
+    year_value,
 )
 from starmart.session import cut_lineage, warehouse_root
 from starmart.sources.tables import FACT_SCHEMA, Star, read_feed, read_table
@@ -335,18 +336,15 @@ def run_load(
     write_dimension(star.dim_tipo_parto, posixpath.join(target, "dim_tipo_parto"))
     write_fact(fact, posixpath.join(target, "fact_nacimientos"))
     # Quarantine: a second feed scan that reads only the columns the
-    # rejection rule needs.
+    # rejection rule needs; only rejected lines are de-duplicated.
     reject_scan = raw.select("lote_id", "fila", "anio", "estado", "total_nacimientos")
-    rejects = rejected(distinct_lines(conform_lines_subset(reject_scan)))
+    rejects = rejected(conform_lines_subset(reject_scan)).distinct()
     rejects.write.mode("overwrite").parquet(posixpath.join(target, "feed_rejects"))
     return report
 
 
 def conform_lines_subset(raw: DataFrame) -> DataFrame:
     """Conform only the columns the rejection rule reads."""
-    from starmart.plans.conform import count_value, year_value
-    from starmart.functions.text import strip_ws
-
     return raw.select(
         F.col("lote_id").cast("bigint").alias("lote_id"),
         F.col("fila").cast("int").alias("fila"),

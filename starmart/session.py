@@ -53,3 +53,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for one run's state."""
     return posixpath.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def warehouse_table_path(spark: SparkSession, table: str, database: str = "nacimientos_dwh") -> str:
+    """Folder of ``table`` in ``database`` under the session's table folder."""
+    return posixpath.join(warehouse_root(spark), f"{database}.db", table)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` and return it read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
