@@ -388,3 +388,19 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         F.col("estado_civil").alias("subclave"), N, "total", "pct",
     )
     return kpi_rows.unionByName(age).unionByName(edu).unionByName(teen).unionByName(civil)
+
+
+def _heatmap_sql(years: list[int]) -> str:
+    cells = [f'COALESCE(MAX(pct_adol) FILTER (WHERE anio = {y}), 0.0) AS "{y}"' for y in years]
+    mean = "(" + " + ".join(f'"{y}"' for y in years) + f") / {float(len(years))}"
+    return f"""
+WITH rates AS ({TEEN_RATE_BY_STATE_YEAR_SQL}),
+wide AS (SELECT nombre_estado, {", ".join(cells)} FROM rates GROUP BY nombre_estado)
+SELECT nombre_estado, CAST(row_number() OVER (ORDER BY {mean}, nombre_estado) AS INTEGER) AS posicion,
+       {", ".join(f'"{y}"' for y in years)}
+FROM wide
+"""
+
+
+# The statement for the years 2010-2018 that the loaded star holds.
+TEEN_HEATMAP_SQL = _heatmap_sql(list(range(2010, 2019)))
