@@ -18,6 +18,7 @@ from starmart.plans.conform import (
     _strip_sql,
     accepted,
     conform_feed,
+    count_value,
     enrich_state,
     rejection_reason,
 )
@@ -136,8 +137,6 @@ def manifest_audit(raw: DataFrame, batches: DataFrame) -> DataFrame:
     of copies, then to one row per file; only that file-level table meets
     the manifest (a full outer join of two file-sized tables).
     """
-    from starmart.plans.conform import count_value
-
     per_line = raw.groupBy("lote_id", "fila").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.first(count_value("total_nacimientos")).alias("_n"),

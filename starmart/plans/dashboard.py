@@ -191,7 +191,7 @@ def share_of_group(df: DataFrame, group: Sequence[str], by: Sequence[str]) -> Da
     a self-join; the window's partitions are the (small) groups.
     """
     sums = df.groupBy(*group, *by).agg(F.sum(_n0()).alias(N))
-    total = F.sum(N).over(Window.partitionBy(*group)) if group else F.sum(N).over(Window.partitionBy())
+    total = F.sum(N).over(Window.partitionBy(*group))
     with_total = sums.withColumn("total", total.cast("long"))
     return with_total.withColumn("pct", safe_divide(F.col(N) * 100, "total"))
 

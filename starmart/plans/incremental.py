@@ -42,6 +42,7 @@ from starmart.sources.tables import (
     DIM_MADRE_SCHEMA,
     DIM_TIPO_PARTO_SCHEMA,
     FACT_SCHEMA,
+    FEED_SCHEMA,
     read_feed,
     read_table,
 )
@@ -75,7 +76,7 @@ class IncrementalWarehouse:
         return _read_or_empty(self.spark, self.path("applied_files"), "lote_id bigint")
 
     def applied_lines(self) -> DataFrame:
-        schema = conform_lines(self.spark.createDataFrame([], read_feed_schema())).schema
+        schema = conform_lines(self.spark.createDataFrame([], FEED_SCHEMA)).schema
         path = self.path("applied_lines")
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
@@ -202,11 +203,6 @@ def _max_key(df: DataFrame, key: str) -> int:
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).first()[0]
 
 
-def read_feed_schema():
-    from starmart.sources.tables import FEED_SCHEMA
-
-    return FEED_SCHEMA
-
 
 def incremental_year_load(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Apply ``folder``'s manifest files in ``runs`` separate runs; return births by natural key.

@@ -18,7 +18,7 @@ from starmart.operators.checks import Check, any_null, check_report, count_where
 from starmart.operators.keys import consecutive_ids, small_side
 from starmart.operators.star import DIMENSION_KEYS
 from starmart.plans.warehouse import FACT_KEYS, default_target
-from starmart.sources.tables import Star, read_star
+from starmart.sources.tables import TABLE_SCHEMAS, Star, read_star
 
 def null_keys_check() -> Check:
     return Check("null_keys", count_where(any_null(FACT_KEYS)))
@@ -176,8 +176,6 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _constraints_sql() -> str:
-    from starmart.sources.tables import TABLE_SCHEMAS
-
     parts = []
     for t in TABLE_ORDER:
         cols = [c.split()[0] for c in TABLE_SCHEMAS[t].split(", ")]

@@ -566,7 +566,7 @@ def births_trend_forecast_of(star: Star, base_year: int = 2010, forecast_year: i
     fitted = s.select("nombre_estado", F.col("n").cast("int").alias("anios"), slope.alias("pendiente"),
                       intercept.alias("intercepto"))
     return fitted.withColumn(
-        "pronostico_2019" if forecast_year == 2019 else f"pronostico_{forecast_year}",
+        f"pronostico_{forecast_year}",
         F.col("intercepto") + F.col("pendiente") * F.lit(float(forecast_year - base_year)),
     )
 

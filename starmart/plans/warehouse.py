@@ -41,7 +41,7 @@ from starmart.plans.conform import (
     year_value,
 )
 from starmart.session import cut_lineage, warehouse_root
-from starmart.sources.tables import FACT_SCHEMA, Star, read_feed, read_table
+from starmart.sources.tables import FACT_SCHEMA, Star, read_feed, read_star, read_table
 
 FACT_KEYS = ["fecha_key", "estado_key", "madre_key", "tipo_parto_key"]
 MOTHER_NATURAL_KEY = ["grupo_edad", "escolaridad", "estado_civil"]
@@ -513,8 +513,6 @@ def resolve_against_star(conformed: DataFrame, star: Star) -> DataFrame:
 
 def feed_key_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Each conformed feed line resolved to the keys of the star stored in ``folder``."""
-    from starmart.sources.tables import read_star
-
     return resolve_against_star(_conformed(spark, folder), read_star(spark, folder))
 
 
@@ -581,8 +579,6 @@ FROM by_state s JOIN by_region r ON r.anio = s.anio AND r.region = s.region
 
 def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
     """A chained-CTE statement over the star in ``folder`` registered as SQL views."""
-    from starmart.sources.tables import read_star
-
     return run_sql(spark, read_star(spark, folder), REGION_SHARE_BY_STATE_STATEMENT)
 
 

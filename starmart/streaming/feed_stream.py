@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.conform import FEED_CONFORM_SQL, accepted, conform_lines
+from starmart.plans.conform import CONFORMED_COLUMNS, FEED_CONFORM_SQL, accepted, conform_lines
 from starmart.plans.warehouse import default_target
 from starmart.session import checkpoint_root
 from starmart.sources.tables import FEED_SCHEMA
@@ -117,8 +117,6 @@ def stream_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def conformed_schema(spark: SparkSession):
     """Schema of conformed lines (for reading a landing table back)."""
-    from starmart.plans.conform import CONFORMED_COLUMNS
-
     empty = spark.createDataFrame([], FEED_SCHEMA)
     return conform_lines(empty).select(*CONFORMED_COLUMNS).schema
 
