@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import catalogs as cat
 from starmart.functions.text import strip_ws
 from starmart.operators.keys import small_side
 from starmart.plans.conform import (
@@ -21,6 +22,7 @@ from starmart.plans.conform import (
     count_value,
     enrich_state,
     rejection_reason,
+    spread,
 )
 from starmart.plans.warehouse import MOTHER_NATURAL_KEY, reduce_to_grain
 from starmart.sources.tables import FEED_TEXT_COLUMNS, read_feed, read_table
@@ -248,3 +250,43 @@ WHERE c.anio IS NOT NULL AND c.estado IS NOT NULL AND c.estado <> ''
 GROUP BY ALL
 """
 
+
+
+def batch_quality_of(conformed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per delivered file: lines, rejected lines, off-catalogue states, non-standard education, births.
+
+    One aggregation over the conformed lines grouped by file; the state
+    catalogue is a small reference table joined by broadcast.  Files are
+    bounded in size, and partial aggregation keeps even a large file to
+    one partial row per task.
+    """
+    names = catalog.select(F.col("nombre").alias("estado"), F.lit(True).alias("_known"))
+    flagged = conformed.join(F.broadcast(names), "estado", "left")
+    standard = F.col("escolaridad").isin(cat.EDUCATION_LEVELS)
+    return flagged.groupBy("lote_id").agg(
+        F.count(F.lit(1)).cast("long").alias("lineas"),
+        F.count_if(rejection_reason().isNotNull()).cast("long").alias("rechazadas"),
+        F.count_if(F.col("estado").isNotNull() & (F.col("estado") != "") & F.col("_known").isNull())
+        .cast("long").alias("estados_fuera_catalogo"),
+        F.count_if(~standard).cast("long").alias("escolaridad_no_estandar"),
+        F.sum("total_nacimientos").cast("long").alias("nacimientos"),
+    )
+
+
+def batch_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality figures for every delivered file of the feed in ``folder``."""
+    return batch_quality_of(conform_feed(spread(read_feed(spark, folder))), read_table(spark, folder, "state_catalog"))
+
+
+BATCH_QUALITY_REPORT_SQL = f"""
+WITH c AS ({FEED_CONFORM_SQL})
+SELECT c.lote_id, CAST(COUNT(*) AS BIGINT) AS lineas,
+       CAST(COUNT(*) FILTER (WHERE c.anio IS NULL OR c.estado IS NULL OR c.estado = '') AS BIGINT) AS rechazadas,
+       CAST(COUNT(*) FILTER (WHERE c.estado IS NOT NULL AND c.estado <> '' AND s.nombre IS NULL) AS BIGINT)
+         AS estados_fuera_catalogo,
+       CAST(COUNT(*) FILTER (WHERE c.escolaridad NOT IN
+         ('Sin escolaridad', 'Primaria', 'Secundaria', 'Media superior', 'Superior')) AS BIGINT) AS escolaridad_no_estandar,
+       CAST(SUM(c.total_nacimientos) AS BIGINT) AS nacimientos
+FROM c LEFT JOIN state_catalog s ON s.nombre = c.estado
+GROUP BY c.lote_id
+"""
