@@ -256,7 +256,7 @@ def batch_quality_of(conformed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per delivered file: lines, rejected lines, off-catalogue states, non-standard education, births.
 
     One aggregation over the conformed lines grouped by file; the state
-    catalogue is a small reference table joined by broadcast.  Files are
+    catalogue is a small lookup table joined by broadcast.  Files are
     bounded in size, and partial aggregation keeps even a large file to
     one partial row per task.
     """

@@ -309,7 +309,7 @@ def state_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_state(df: DataFrame, catalog: DataFrame, name_col: str) -> DataFrame:
     """Left-join catalogue geography on an exact state name, with the fallback.
 
-    The catalogue is a fixed, small reference table; it is broadcast.
+    The catalogue is a fixed, small lookup table; it is broadcast.
     """
     geo = catalog.select(
         F.col("nombre").alias("_nombre"),
