@@ -2,9 +2,10 @@
 
 Files differ in header spelling, column order and byte-order mark, and
 each line's number inside its file is part of its identity, so the usual
-single-header CSV reader does not fit.  Instead, every file is read as one
-text value (a delivered file is bounded, a few thousand lines), split into
-numbered lines, and parsed with ``from_csv`` on the JVM.  Each file's
+single-header CSV reader does not fit.  Instead, files are read as text
+lines (split across tasks like any large file), numbered within their file
+by per-segment offsets, and parsed with ``from_csv`` on the JVM.  Quoted
+fields may hold commas and doubled quotes, not line breaks.  Each file's
 header is normalised and resolved against the accepted aliases into a
 small per-file map of column positions, which is broadcast (its size is
 one row per file, checked) and applied to that file's data lines.
@@ -14,12 +15,13 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import catalogs as cat
 from starmart.functions.text import strip_ws
 from starmart.operators.keys import small_side
+from starmart.session import cut_lineage
 from starmart.sources.tables import FEED_TEXT_COLUMNS
 
 # Widest header a delivered file may have; extra fields are ignored.
@@ -47,6 +49,40 @@ def _alias_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "columna string, alias string, prioridad int")
 
 
+def numbered_lines(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
+    """Non-empty text lines of every file with their 0-based line number in the file.
+
+    Files are read line by line, so a large file splits over many tasks.
+    Each row's position inside its task (``monotonically_increasing_id``)
+    is staged first, so a recomputation cannot renumber it; a table with
+    one row per (file, task) segment then gives each segment the number of
+    lines of the same file in earlier segments.  The byte-order mark is
+    removed from each file's first line.
+    """
+    raw = spark.read.option("pathGlobFilter", file_glob).text(folder).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("_line"),
+    )
+    staged = cut_lineage(raw)
+    segments = staged.groupBy("_file", "_part").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    # One window partition per file, over its segments (one per input split).
+    earlier = F.sum("_n").over(
+        Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = segments.select("_file", "_part", "_first", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    numbered = staged.join(small_side(offsets), ["_file", "_part"]).select(
+        "_file",
+        (F.col("_before") + F.col("_id") - F.col("_first")).cast("long").alias("_pos"),
+        "_line",
+    )
+    no_bom = F.when(F.col("_pos") == 0, F.regexp_replace("_line", r"^\uFEFF", "")).otherwise(F.col("_line"))
+    return numbered.select("_file", "_pos", no_bom.alias("_line")).where(F.col("_line") != "")
+
+
 def read_feed_csv(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
     """Raw feed lines (all text) from a folder of delivered CSV files.
 
@@ -56,15 +92,7 @@ def read_feed_csv(spark: SparkSession, folder: str, file_glob: str = "*.csv") ->
     ``ValueError`` naming the accepted aliases and the columns it has.
     Empty values and the usual missing-value tokens read as NULL.
     """
-    files = (
-        spark.read.option("pathGlobFilter", file_glob).text(folder, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("_file"), F.col("value"))
-    )
-    no_bom = F.regexp_replace("value", r"^\uFEFF", "")
-    lines = files.select(
-        "_file", F.posexplode(F.split(no_bom, "\r?\n")).alias("_pos", "_line")
-    ).where(F.col("_line") != "")
-
+    lines = numbered_lines(spark, folder, file_glob)
     headers = lines.where(F.col("_pos") == 0).select(
         "_file", F.posexplode(_fields(F.col("_line"))).alias("_idx", "_name")
     ).where(F.col("_name").isNotNull()).withColumn("alias", normalize_header(F.col("_name")))

@@ -216,3 +216,19 @@ def test_load_on_clean_feed_writes_and_rewrites_identically(spark):
     assert total(built) == total(warehouse.read_written_star(spark, target).fact)
     rejects = spark.read.parquet(os.path.join(target, "feed_rejects"))
     assert total(rejects) + total(built) == total(conform.conform_feed(raw))
+
+
+def test_csv_line_numbers_survive_file_splits(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up delivered file, long enough to be split across many tasks.
+    with open(os.path.join(folder, "9.csv"), "w", encoding="utf-8-sig") as fh:
+        fh.write("anio,estado,grupo_edad,is_adolescente,escolaridad,estado_civil,tipo_parto,total_nacimientos\n")
+        for i in range(1, 3001):
+            fh.write(f"2016,Altamesa,20-24,0,Primaria,Casada,Cesárea,{i}\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = csv_feed.read_feed_csv(spark, folder).select("fila", "total_nacimientos").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r["fila"], int(r["total_nacimientos"])) for r in rows) == [(i, i) for i in range(1, 3001)]
