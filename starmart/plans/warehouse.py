@@ -608,3 +608,41 @@ def register_warehouse(spark: SparkSession, target: str, database: str = "nacimi
 def list_tables(spark: SparkSession, database: str = "nacimientos_dwh") -> DataFrame:
     """The tables registered in ``database`` (name and whether temporary)."""
     return spark.sql(f"SHOW TABLES IN {database}").select("tableName", "isTemporary")
+
+
+# The load's check report, computed over the built fact.
+WAREHOUSE_BUILD_SQL = f"""
+WITH f AS ({FACT_BUILD_SQL})
+SELECT 'null_keys' AS check_name,
+       CAST(COUNT(*) FILTER (WHERE fecha_key IS NULL OR estado_key IS NULL OR madre_key IS NULL
+                             OR tipo_parto_key IS NULL) AS BIGINT) AS observed,
+       'error' AS severity,
+       COUNT(*) FILTER (WHERE fecha_key IS NULL OR estado_key IS NULL OR madre_key IS NULL
+                        OR tipo_parto_key IS NULL) = 0 AS passed
+FROM f
+UNION ALL
+SELECT 'negative_counts', CAST(COUNT(*) FILTER (WHERE total_nacimientos < 0) AS BIGINT), 'error',
+       COUNT(*) FILTER (WHERE total_nacimientos < 0) = 0
+FROM f
+UNION ALL
+SELECT 'state_coverage', CAST(COUNT(DISTINCT estado_key) AS BIGINT), 'warning', COUNT(DISTINCT estado_key) >= 32
+FROM f
+"""
+
+# The sample ad hoc statement, written for DuckDB.
+REGION_SHARE_BY_STATE_SQL = """
+WITH by_state AS (
+  SELECT d.anio, e.region, e.nombre_estado, SUM(f.total_nacimientos) AS nacimientos
+  FROM fact_nacimientos f
+  JOIN dim_fecha d ON d.fecha_key = f.fecha_key
+  JOIN dim_estado e ON e.estado_key = f.estado_key
+  GROUP BY d.anio, e.region, e.nombre_estado
+), by_region AS (
+  SELECT anio, region, SUM(nacimientos) AS region_total FROM by_state GROUP BY anio, region
+)
+SELECT s.anio, s.region, s.nombre_estado, CAST(s.nacimientos AS BIGINT) AS nacimientos,
+       CAST(r.region_total AS BIGINT) AS region_total,
+       CASE WHEN r.region_total = 0 OR r.region_total IS NULL THEN NULL
+            ELSE CAST(s.nacimientos AS DOUBLE) * 100 / CAST(r.region_total AS DOUBLE) END AS pct_region
+FROM by_state s JOIN by_region r ON r.anio = s.anio AND r.region = s.region
+"""
