@@ -232,3 +232,28 @@ def test_csv_line_numbers_survive_file_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted((r["fila"], int(r["total_nacimientos"])) for r in rows) == [(i, i) for i in range(1, 3001)]
+
+
+def test_dashboard_refresh_equals_the_separate_charts(spark):
+    folder = data_folder(SMALL)
+    refresh = dashboard.dashboard_refresh(spark, folder)
+
+    def part(name):
+        return sorted(tuple(r)[1:] for r in refresh.where(F.col("conjunto") == name).collect())
+
+    kpi = dashboard.dashboard_kpis(spark, folder).first()
+    assert part("kpis") == sorted(
+        (k, None, kpi["total_nac"], kpi["total_nac"], kpi[k]) for k in ["pct_adol", "pct_media_sup", "pct_soltera"]
+    )
+    ages = dashboard.age_share_by_year(spark, folder).collect()
+    assert part("edad_por_anio") == sorted(
+        (str(r["anio"]), r["grupo_edad"], r["nacimientos"], r["total"], r["pct"]) for r in ages
+    )
+    teen = dashboard.teen_rate_by_state_year(spark, folder).collect()
+    assert part("tasa_adolescente") == sorted(
+        (r["nombre_estado"], str(r["anio"]), r["adolescentes"], r["total"], r["pct_adol"]) for r in teen
+    )
+    civil = dashboard.marital_share_by_period(spark, folder).collect()
+    assert part("civil_por_periodo") == sorted(
+        (f"{r['region']} / {r['periodo']}", r["estado_civil"], r["nacimientos"], r["total"], r["pct"]) for r in civil
+    )
