@@ -73,9 +73,26 @@ def consecutive_ids(
     return numbered.drop("_part", "_pos", "_offset")
 
 
+# Bounded-size answers for file-backed plans, keyed by the plan's semantic
+# hash and its exact input files: a rewritten table has new file names, so
+# a changed table is checked again.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
+
+    The answer for a plan over files is remembered, so a dimension used by
+    many reports is counted once rather than once per join.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.semanticHash(), files, max_rows)
+    if files and key in _SIZE_CHECKS:
+        return _SIZE_CHECKS[key]
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    if files:
+        _SIZE_CHECKS[key] = fits
+    return fits
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -94,3 +94,13 @@ def test_consecutive_ids_large_path_matches_row_number(spark):
     w = Window.orderBy(F.col("k1").asc_nulls_first(), F.col("k2").asc_nulls_first(), "id")
     expected = df.select("id", F.row_number().over(w).cast("long").alias("n"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_size_check_is_redone_when_a_table_is_rewritten(spark, tmp_path):
+    from starmart.operators.keys import fits_broadcast
+
+    path = str(tmp_path / "t")
+    spark.range(3).write.parquet(path)
+    assert fits_broadcast(spark.read.parquet(path), 5)
+    spark.range(10).write.mode("overwrite").parquet(path)
+    assert not fits_broadcast(spark.read.parquet(path), 5)
