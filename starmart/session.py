@@ -34,6 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def stable_checkpoint_root(spark: SparkSession) -> str:
+    """A checkpoint folder that stays the same across applications.
+
+    ``SparkContext.getCheckpointDir`` adds a per-application subfolder, which
+    suits lineage cuts but not streaming checkpoints: a restarted stream must
+    find its offsets and state again.  This is the configured
+    ``spark.checkpoint.dir`` itself, or the warehouse's ``_checkpoints``.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or posixpath.join(warehouse_root(spark), "_checkpoints")).rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet staging table in the checkpoint folder.
 

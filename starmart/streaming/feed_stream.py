@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.conform import CONFORMED_COLUMNS, FEED_CONFORM_SQL, accepted, conform_lines
 from starmart.plans.warehouse import default_target
-from starmart.session import checkpoint_root
+from starmart.session import stable_checkpoint_root
 from starmart.sources.tables import FEED_SCHEMA
 
 
@@ -86,8 +86,8 @@ def start_yearly_totals(stream: DataFrame, target_path: str, checkpoint_path: st
     return writer.start()
 
 
-def _source_tag(folder: str) -> str:
-    return hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+def _source_tag(path: str) -> str:
+    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
 
 
 def feed_stream_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,8 @@ def feed_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     tag = _source_tag(folder)
     landing = posixpath.join(default_target(spark), f"feed_landing_{tag}")
-    checkpoint = posixpath.join(checkpoint_root(spark), f"feed_landing_{tag}")
+    # One checkpoint per (source, landing table) pair.
+    checkpoint = posixpath.join(stable_checkpoint_root(spark), "streams", f"feed_landing_{_source_tag(landing)}")
     query = start_landing(read_feed_stream(spark, folder, "birth_feed.parquet"), landing, checkpoint)
     query.awaitTermination()
     return spark.read.schema(conformed_schema(spark)).parquet(landing)
@@ -109,7 +110,7 @@ def stream_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running births per occurrence year and state over ``folder``'s streamed feed."""
     tag = _source_tag(folder)
     target = posixpath.join(default_target(spark), f"yearly_totals_{tag}")
-    checkpoint = posixpath.join(checkpoint_root(spark), f"yearly_totals_{tag}")
+    checkpoint = posixpath.join(stable_checkpoint_root(spark), "streams", f"yearly_totals_{_source_tag(target)}")
     query = start_yearly_totals(read_feed_stream(spark, folder, "birth_feed.parquet"), target, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(target)
