@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import strip_ws
 
-# Wide enough for any count or year a feed can carry, with room for a
-# fractional part such as ``2016.0``.
-PARSE_DECIMAL = "decimal(38,9)"
+# Twenty integer digits hold any value that fits a long; eighteen fraction
+# digits keep truncation exact for spellings such as ``12.999999999999``.
+PARSE_DECIMAL = "decimal(38,18)"
 _PARSE_DECIMAL = PARSE_DECIMAL
 
 

@@ -382,7 +382,7 @@ def _strip_sql(expr: str) -> str:
 
 
 def _num_sql(expr: str, to: str) -> str:
-    return f"TRY_CAST(trunc(TRY_CAST({_strip_sql(expr)} AS DECIMAL(38,9))) AS {to})"
+    return f"TRY_CAST(trunc(TRY_CAST({_strip_sql(expr)} AS DECIMAL(38,18))) AS {to})"
 
 
 def _cap_sql(expr: str) -> str:

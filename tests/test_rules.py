@@ -104,3 +104,10 @@ def test_size_check_is_redone_when_a_table_is_rewritten(spark, tmp_path):
     assert fits_broadcast(spark.read.parquet(path), 5)
     spark.range(10).write.mode("overwrite").parquet(path)
     assert not fits_broadcast(spark.read.parquet(path), 5)
+
+
+def test_parse_truncates_long_fractions_toward_zero(spark):
+    from starmart.functions.numbers import parse_truncated
+
+    df = one_col(spark, ["12.999999999999", "-3.9", " 2016.0 ", "NaN", "1e3", "s/d"])
+    assert [r[0] for r in df.select(parse_truncated("v")).collect()] == [12, -3, 2016, None, 1000, None]
