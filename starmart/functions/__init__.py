@@ -1,0 +1 @@
+"""Column expressions and domain vocabularies."""

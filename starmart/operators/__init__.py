@@ -1,0 +1 @@
+"""Generic DataFrame operators: keys, size-checked broadcasts, star joins, check reports."""

@@ -1,0 +1 @@
+"""The jobs built from the operators."""

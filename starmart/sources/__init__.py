@@ -1,0 +1 @@
+"""Reading and writing tables, delivered CSV files and relational databases."""
