@@ -257,3 +257,28 @@ def test_dashboard_refresh_equals_the_separate_charts(spark):
     assert part("civil_por_periodo") == sorted(
         (f"{r['region']} / {r['periodo']}", r["estado_civil"], r["nacimientos"], r["total"], r["pct"]) for r in civil
     )
+
+
+def test_stream_totals_across_restart_count_each_line_once(spark):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    raw = read_feed(spark, data_folder(SMALL))
+    first, second = raw.randomSplit([0.5, 0.5], seed=5)
+    first.write.parquet(os.path.join(src, "a"))
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-out-"), "totals")
+    ckpt = os.path.join(tempfile.mkdtemp(prefix="stream-ckpt-"), "c")
+
+    def run():
+        stream = spark.readStream.schema(raw.schema).option("recursiveFileLookup", "true").parquet(src)
+        feed_stream.start_yearly_totals(stream, out, ckpt).awaitTermination()
+
+    run()
+    # A later delivery: the rest of the lines plus a second copy of the first delivery.
+    second.unionByName(first).write.parquet(os.path.join(src, "b"))
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = (
+        conform.accepted(conform.feed_conform(spark, data_folder(SMALL)))
+        .groupBy("anio", "estado")
+        .agg(F.sum("total_nacimientos").alias("t"), F.count(F.lit(1)).alias("n"))
+    )
+    assert got == sorted(tuple(r) for r in want.collect())
