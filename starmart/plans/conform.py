@@ -190,9 +190,42 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# Up to this many files with repeated lines, their ids are pushed into the
+# feed scan as a literal filter; beyond it they are joined as a table.
+REPEATED_FILES_LIST_MAX = 10_000
+
+
+def files_with_repeats(raw: DataFrame) -> DataFrame:
+    """lote_ids of files that hold some (lote_id, fila) line more than once.
+
+    A pass over two columns: only (lote_id, fila) keys are shuffled, after
+    map-side counting, so it costs a small fraction of shuffling lines.
+    """
+    per_line = raw.groupBy("lote_id", "fila").agg(F.count(F.lit(1)).alias("_n"))
+    return per_line.where(F.col("_n") > 1).select(F.col("lote_id").cast("bigint").alias("lote_id")).distinct()
+
+
 def conform_feed(raw: DataFrame) -> DataFrame:
-    """Conformed feed: one typed row per distinct delivered line."""
-    return distinct_lines(conform_lines(raw))
+    """Conformed feed: one typed row per distinct delivered line.
+
+    Copies only occur in files ingested more than once, so only those
+    files' lines go through the de-duplication shuffle; lines of every
+    other file pass straight through.  The repeated files are found first
+    (``files_with_repeats``); while they are few, their ids filter the two
+    halves of the scan directly, so the de-duplicated half reads only
+    their row groups.
+    """
+    lines = conform_lines(raw)
+    repeated = files_with_repeats(raw)
+    ids = [r["lote_id"] for r in repeated.limit(REPEATED_FILES_LIST_MAX + 1).collect()]
+    if not ids:
+        return lines
+    if len(ids) <= REPEATED_FILES_LIST_MAX:
+        in_repeated = F.col("lote_id").isin(ids)
+        return lines.where(~in_repeated).unionByName(distinct_lines(lines.where(in_repeated)))
+    return lines.join(repeated, "lote_id", "left_anti").unionByName(
+        distinct_lines(lines.join(repeated, "lote_id", "left_semi"))
+    )
 
 
 def rejection_reason() -> Column:

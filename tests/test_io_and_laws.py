@@ -282,3 +282,12 @@ def test_stream_totals_across_restart_count_each_line_once(spark):
         .agg(F.sum("total_nacimientos").alias("t"), F.count(F.lit(1)).alias("n"))
     )
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_conform_with_repeated_files_joined_as_a_table(spark, monkeypatch):
+    from tests.compare import assert_same
+    from tests.conftest import duck_over
+
+    monkeypatch.setattr(conform, "REPEATED_FILES_LIST_MAX", 0)
+    folder = data_folder("odd")
+    assert_same(conform.feed_conform(spark, folder), duck_over(folder), conform.FEED_CONFORM_SQL)
