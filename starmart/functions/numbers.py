@@ -17,7 +17,6 @@ from starmart.functions.text import strip_ws
 # Twenty integer digits hold any value that fits a long; eighteen fraction
 # digits keep truncation exact for spellings such as ``12.999999999999``.
 PARSE_DECIMAL = "decimal(38,18)"
-_PARSE_DECIMAL = PARSE_DECIMAL
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +30,7 @@ def parse_truncated(c: Column | str, to: str = "bigint") -> Column:
     number (``'NA'``, ``'s/d'``, empty, NULL) gives NULL.  Parsing through a
     decimal rather than a double keeps ``'NaN'`` and ``'Infinity'`` out.
     """
-    as_decimal = strip_ws(c).try_cast(_PARSE_DECIMAL)
+    as_decimal = strip_ws(c).try_cast(PARSE_DECIMAL)
     return as_decimal.try_cast(to)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import catalogs as cat
-from starmart.functions.numbers import PARSE_DECIMAL as _DECIMAL
+from starmart.functions.numbers import PARSE_DECIMAL
 from starmart.functions.numbers import parse_truncated
 from starmart.functions.text import capitalize_first, strip_ws, zone_from_region
 from starmart.session import replace_table, warehouse_table_path
@@ -162,7 +162,7 @@ def conform_lines(raw: DataFrame) -> DataFrame:
     return stripped.select(
         "lote_id",
         "fila",
-        F.col("_anio").try_cast(_DECIMAL).try_cast("int").alias("anio"),
+        F.col("_anio").try_cast(PARSE_DECIMAL).try_cast("int").alias("anio"),
         "estado",
         F.coalesce("_grupo", F.lit(cat.UNSPECIFIED)).alias("grupo_edad"),
         F.coalesce(F.col("_flag").isin(cat.TRUE_FLAG_SPELLINGS), F.lit(False)).alias("is_adolescente"),
@@ -172,7 +172,7 @@ def conform_lines(raw: DataFrame) -> DataFrame:
         F.coalesce(capitalize_first("_parto"), F.lit(cat.UNSPECIFIED)).alias("tipo_parto"),
         F.coalesce("_inst", F.lit(cat.UNSPECIFIED)).alias("institucion"),
         F.coalesce("_lugar", F.lit(cat.DEFAULT_PLACE)).alias("lugar_parto"),
-        F.coalesce(F.col("_total").try_cast(_DECIMAL).try_cast("bigint"), F.lit(0).cast("bigint"))
+        F.coalesce(F.col("_total").try_cast(PARSE_DECIMAL).try_cast("bigint"), F.lit(0).cast("bigint"))
         .alias("total_nacimientos"),
     )
 
