@@ -291,3 +291,16 @@ def test_conform_with_repeated_files_joined_as_a_table(spark, monkeypatch):
     monkeypatch.setattr(conform, "REPEATED_FILES_LIST_MAX", 0)
     folder = data_folder("odd")
     assert_same(conform.feed_conform(spark, folder), duck_over(folder), conform.FEED_CONFORM_SQL)
+
+
+def test_catalog_registration_is_idempotent(spark):
+    folder = data_folder(SMALL)
+    target = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "dwh")
+    for name, df in read_star(spark, folder).tables().items():
+        if name == "fact_nacimientos":
+            warehouse.write_fact(df, os.path.join(target, name))
+        else:
+            warehouse.write_dimension(df, os.path.join(target, name))
+    first = warehouse.register_warehouse(spark, target, "starmart_twice_dwh").count()
+    second = warehouse.register_warehouse(spark, target, "starmart_twice_dwh").count()
+    assert first == second == len(warehouse.STAR_TABLES)

@@ -120,3 +120,31 @@ def test_allocation_truncates_and_drops_empty_cells(spark):
     assert sorted((r["grupo_edad"], r["_n1"]) for r in level1.collect()) == [("a", 3), ("b", 1), ("c", 4)]
     out = allocation.allocate(totals, w, catalog).collect()
     assert sum(r["nacimientos"] for r in out) <= 10
+
+
+def test_region_filter_on_slice_and_filter_choices(spark):
+    star = make_star(spark, [(1, 2018, 1, 1, 1, 4), (2, 2018, 3, 1, 1, 6), (3, 2018, 4, 2, 1, 1)])
+    cube = dashboard.profile_cube_of(star)
+    assert {r["nombre_estado"] for r in dashboard.slice_cube(cube, region="Sur-Sureste").collect()} == {"C", "D"}
+    options = dashboard.filter_options_of(cube, region="Sur-Sureste").collect()
+    states = [(r["posicion"], r["valor"], r["por_defecto"]) for r in options if r["faceta"] == "estado"]
+    assert states == [(1, "C", True), (2, "D", True)]
+    regions = sorted((r["posicion"], r["valor"]) for r in options if r["faceta"] == "region")
+    assert regions == [(1, "Todas"), (2, "Norte"), (3, "Sur-Sureste")]
+
+
+def test_allocation_decay_scales_totals_exactly(spark):
+    # One region, one band / label / status at weight 100: the split keeps the decayed total.
+    weights = [(1, "edad", "Norte", None, "20-24", 0, 100.0, 0.0, 0.0),
+               (2, "escolaridad", "Norte", None, "Primaria", 0, 100.0, 0.0, 0.0),
+               (3, "estado_civil", "Norte", "otra", "Casada", 0, 100.0, 0.0, 0.0)]
+    w = spark.createDataFrame(weights, "weight_id int, weight_set string, region string, segmento string, "
+                                       "categoria string, posicion int, peso_base double, pendiente_anual double, piso double")
+    w = w.selectExpr("weight_id", "weight_set", "region", "segmento", "categoria", "posicion",
+                     "CAST(peso_base AS DECIMAL(18,6)) AS peso_base", "CAST(pendiente_anual AS DECIMAL(18,6)) AS pendiente_anual",
+                     "CAST(piso AS DECIMAL(18,6)) AS piso")
+    totals = spark.createDataFrame([(1, "X", 2012, 1000), (2, "X", 2010, 1000)], "total_id long, nombre_estado string, anio int, total long")
+    catalog = spark.createDataFrame([(1, "X", "XX", "Norte", "norte")], "clave int, nombre string, abreviatura string, region string, zona string")
+    got = {r["total_id"]: r["nacimientos"] for r in allocation.allocate(totals, w, catalog, decay=0.985).collect()}
+    # 1000 x 0.985^2 = 970.225, floored; no decay in the base year.
+    assert got == {1: 970, 2: 1000}
