@@ -143,8 +143,9 @@ def test_allocation_decay_scales_totals_exactly(spark):
     w = w.selectExpr("weight_id", "weight_set", "region", "segmento", "categoria", "posicion",
                      "CAST(peso_base AS DECIMAL(18,6)) AS peso_base", "CAST(pendiente_anual AS DECIMAL(18,6)) AS pendiente_anual",
                      "CAST(piso AS DECIMAL(18,6)) AS piso")
-    totals = spark.createDataFrame([(1, "X", 2012, 1000), (2, "X", 2010, 1000)], "total_id long, nombre_estado string, anio int, total long")
+    totals = spark.createDataFrame([(1, "X", 2012, 1000), (2, "X", 2010, 1000), (3, "X", 2009, 985)],
+                                   "total_id long, nombre_estado string, anio int, total long")
     catalog = spark.createDataFrame([(1, "X", "XX", "Norte", "norte")], "clave int, nombre string, abreviatura string, region string, zona string")
     got = {r["total_id"]: r["nacimientos"] for r in allocation.allocate(totals, w, catalog, decay=0.985).collect()}
-    # 1000 x 0.985^2 = 970.225, floored; no decay in the base year.
-    assert got == {1: 970, 2: 1000}
+    # 1000 x 0.985^2 = 970.225, floored; no decay in the base year; 985 / 0.985 = 1000 the year before.
+    assert got == {1: 970, 2: 1000, 3: 1000}
