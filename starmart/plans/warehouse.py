@@ -606,8 +606,13 @@ def register_warehouse(spark: SparkSession, target: str, database: str = "nacimi
 
 
 def list_tables(spark: SparkSession, database: str = "nacimientos_dwh") -> DataFrame:
-    """The tables registered in ``database`` (name and whether temporary)."""
-    return spark.sql(f"SHOW TABLES IN {database}").select("tableName", "isTemporary")
+    """The tables registered in ``database``.
+
+    ``SHOW TABLES IN`` also lists the session's temporary views, which
+    belong to no database; they are left out.
+    """
+    shown = spark.sql(f"SHOW TABLES IN {database}")
+    return shown.where(~F.col("isTemporary")).select("tableName", "isTemporary")
 
 
 # The load's check report, computed over the built fact.
