@@ -34,6 +34,8 @@ BLOCK = 1000
 # Texts of small clusters that one task call compares together.
 CALL_ROWS = 2000
 CELLS = 4_000_000
+# 64-bit words of the bit field that tells texts in clusters from others (2 MB).
+FILTER_WORDS = 1 << 18
 
 
 class _WordHashes(dict):
@@ -181,6 +183,29 @@ def _compare(members: DataFrame, n: int, percent: int) -> DataFrame:
     return with_others.withColumn("call", call).drop("blocks").groupBy("call").applyInPandas(links, "a long, b long")
 
 
+def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ids may be among ``ids``: all that are, and few others.
+
+    The ids are folded into a bit field of fixed size, so their texts alone, not all texts, go into
+    the join that follows.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
+    words = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")
+    )
+    found = words.toPandas()
+    field = np.zeros(FILTER_WORDS, np.int64)
+    field[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    @F.pandas_udf("boolean")
+    def listed(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
+
+    return docs.where(listed(place))
+
+
 def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -201,7 +226,7 @@ def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "d
     least = F.expr("min(doc_id) over (partition by key)")
     clusters = connected_components(postings.select(F.col("doc_id").alias("a"), least.alias("b")).where("a <> b"))
     clusters = cut_lineage(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
-    links = _compare(docs.join(clusters, "doc_id"), n, percent)
+    links = _compare(_rows_of(docs, clusters).join(clusters, "doc_id"), n, percent)
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     groups = equal.join(linked, "first_id", "left").select("set_a", "set_b", F.coalesce("component", "first_id").alias("group"))
     named_groups = sketches.drop("keys").join(groups, ["set_a", "set_b"], "left")
