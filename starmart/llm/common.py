@@ -46,6 +46,17 @@ def content_key(*columns: Column) -> list[Column]:
     return [F.xxhash64(F.lit(salt), *columns).alias(name) for salt, name in ((1, "key_a"), (2, "key_b"))]
 
 
+def bounded_sample(df: DataFrame, key: Column, size: int) -> DataFrame:
+    """One row for each of the ``size`` values of ``key`` with the smallest hashes.
+
+    The same rows on every run, and only hashes are sorted and sent around to find them.
+    """
+    hashes = df.select(F.xxhash64(key).alias("hash")).distinct().orderBy("hash").limit(size)
+    last = hashes.agg(F.max("hash")).first()[0]
+    chosen = df.withColumn("sample_hash", F.xxhash64(key)).where(F.col("sample_hash") <= F.lit(last))
+    return chosen.dropDuplicates(["sample_hash"]).orderBy("sample_hash").drop("sample_hash")
+
+
 def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     """``node``, ``component`` of every node in ``links`` (columns ``a``, ``b``).
 

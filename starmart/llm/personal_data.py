@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import let, named, read_table, whole_text
+from starmart.llm.common import bounded_sample, let, named, read_table, whole_text
 from starmart.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -122,7 +122,7 @@ def fit_scorer(docs: DataFrame, text: str = "text") -> Scorer | None:
     which at least ``LEAST_PRECISION`` of the candidates of every score are confirmed.
     """
     texts = docs.select(whole_text(text).alias("text")).where(F.regexp_like("text", F.lit("[0-9]")))
-    texts = cut_lineage(texts.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS))
+    texts = cut_lineage(bounded_sample(texts, F.col("text"), SAMPLE_TEXTS))
     base = texts.select("text", F.concat(*_base(F.col("text")).values()).alias("base"))
     rows = []
     for kind, pattern in PROPOSALS.items():

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import named, read_table
+from starmart.llm.common import bounded_sample, named, read_table
 from starmart.session import scratch_path
 
 # Magic number 0x184D2A50 and a length of zero, both little-endian: a frame that decoders skip.
@@ -91,7 +91,7 @@ def compress(record: bytes, dictionary: zstandard.ZstdCompressionDict | None) ->
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from ``SAMPLE_RECORDS`` pages; empty if there is too little to learn from."""
     rows = pages.select("page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
-    rows = rows.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).collect()
+    rows = bounded_sample(rows, F.col("page_id"), SAMPLE_RECORDS).collect()
     samples = [build_record(r["page_id"] or 0, r["url"], bytes(r["payload"]), None) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
@@ -109,16 +109,17 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     ids and payloads are one record.  A null url is written as ``about:blank``.
     Other columns are ignored; an empty table gives a folder without records.
     """
-    rows = pages.select(
+    pages_with_payload = pages.select(
         named(page_id).cast("long").alias("page_id"), named(url).cast("string").alias("url"),
         F.coalesce(named(body), F.lit("")).cast("binary").alias("payload"),
     ).where("page_id is not null")
     digest = [F.sha1("payload").alias("digest"), F.octet_length("payload").alias("length")]
+    rows = pages_with_payload
     first = rows.where(F.octet_length("payload") >= least_bytes).groupBy(*digest).agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
     shared = first.where("n > 1").drop("n")
     rows = rows.select("*", *digest).join(shared, ["digest", "length"], "left").drop("digest", "length")
     rows = rows.withColumn("refers_to", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")))
-    dictionary = train_dictionary(rows)
+    dictionary = train_dictionary(pages_with_payload)
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared_words = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
