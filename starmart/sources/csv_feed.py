@@ -24,9 +24,6 @@ from starmart.operators.keys import small_side
 from starmart.session import cut_lineage
 from starmart.sources.tables import FEED_TEXT_COLUMNS
 
-# Widest header a delivered file may have; extra fields are ignored.
-MAX_FIELDS = 64
-_FIELDS_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -35,9 +32,10 @@ def normalize_header(c: Column) -> Column:
     return F.translate(F.regexp_replace(F.lower(strip_ws(c)), " ", "_"), "áéíóúñ", "aeioun")
 
 
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+def _fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a line."""
+    parsed = F.from_csv(line, ", ".join(f"c{i} STRING" for i in range(width)), _CSV_OPTIONS)
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def _alias_table(spark: SparkSession) -> DataFrame:
@@ -93,8 +91,11 @@ def read_feed_csv(spark: SparkSession, folder: str, file_glob: str = "*.csv") ->
     Empty values and the usual missing-value tokens read as NULL.
     """
     lines = numbered_lines(spark, folder, file_glob)
+    # The widest header line tells how many fields a line can have.
+    commas = F.size(F.split("_line", ","))
+    width = lines.where(F.col("_pos") == 0).agg(F.max(commas)).first()[0] or 1
     headers = lines.where(F.col("_pos") == 0).select(
-        "_file", F.posexplode(_fields(F.col("_line"))).alias("_idx", "_name")
+        "_file", F.posexplode(_fields(F.col("_line"), width)).alias("_idx", "_name")
     ).where(F.col("_name").isNotNull()).withColumn("alias", normalize_header(F.col("_name")))
     matched = headers.join(F.broadcast(_alias_table(spark)), "alias")
     best = matched.groupBy("_file", "columna").agg(F.min(F.struct("prioridad", "_idx")).alias("_best"))
@@ -108,7 +109,7 @@ def read_feed_csv(spark: SparkSession, folder: str, file_glob: str = "*.csv") ->
     )
     _check_required(headers, layout)
 
-    data = lines.where(F.col("_pos") > 0).select("_file", "_pos", _fields(F.col("_line")).alias("_f"))
+    data = lines.where(F.col("_pos") > 0).select("_file", "_pos", _fields(F.col("_line"), width).alias("_f"))
     placed = data.join(small_side(layout), "_file")
 
     def value(canonical: str) -> Column:

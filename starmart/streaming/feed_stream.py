@@ -40,6 +40,16 @@ def read_feed_stream(
     return reader.parquet(source_dir)
 
 
+def read_folder_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed table of ``folder`` as a stream, be it one file or a folder of part files."""
+    name = "birth_feed.parquet"
+    table = posixpath.join(folder, name)
+    files = spark.read.parquet(table).inputFiles()
+    if any(posixpath.basename(f) != name for f in files):
+        return read_feed_stream(spark, table)
+    return read_feed_stream(spark, folder, name)  # a stream reads folders only
+
+
 def conformed_unique_lines(stream: DataFrame) -> DataFrame:
     """Conformed lines, each (lote_id, fila) emitted once across all micro-batches."""
     return conform_lines(stream).dropDuplicates(["lote_id", "fila"])
@@ -101,7 +111,7 @@ def feed_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     landing = posixpath.join(default_target(spark), f"feed_landing_{tag}")
     # One checkpoint per (source, landing table) pair.
     checkpoint = posixpath.join(stable_checkpoint_root(spark), "streams", f"feed_landing_{_source_tag(landing)}")
-    query = start_landing(read_feed_stream(spark, folder, "birth_feed.parquet"), landing, checkpoint)
+    query = start_landing(read_folder_feed(spark, folder), landing, checkpoint)
     query.awaitTermination()
     return spark.read.schema(conformed_schema(spark)).parquet(landing)
 
@@ -111,7 +121,7 @@ def stream_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
     tag = _source_tag(folder)
     target = posixpath.join(default_target(spark), f"yearly_totals_{tag}")
     checkpoint = posixpath.join(stable_checkpoint_root(spark), "streams", f"yearly_totals_{_source_tag(target)}")
-    query = start_yearly_totals(read_feed_stream(spark, folder, "birth_feed.parquet"), target, checkpoint)
+    query = start_yearly_totals(read_folder_feed(spark, folder), target, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(target)
 

@@ -304,3 +304,20 @@ def test_catalog_registration_is_idempotent(spark):
     first = warehouse.register_warehouse(spark, target, "starmart_twice_dwh").count()
     second = warehouse.register_warehouse(spark, target, "starmart_twice_dwh").count()
     assert first == second == len(warehouse.STAR_TABLES)
+
+
+def test_stream_reads_a_folder_of_part_files(spark):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    read_feed(spark, data_folder(SMALL)).repartition(3).write.parquet(os.path.join(src, "birth_feed.parquet"))
+    want = conform.feed_conform(spark, src)
+    assert want.count() > 0
+    assert feed_stream.feed_stream_load(spark, src).count() == want.count()
+
+
+def test_csv_required_columns_may_follow_many_others(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "7.csv"), "w", encoding="utf-8-sig") as fh:
+        names = [c for c in read_feed(spark, data_folder(SMALL)).columns if c not in ("lote_id", "fila")]
+        fh.write(",".join([f"extra{i}" for i in range(90)] + names) + "\n" + ",".join(["x"] * 90 + [f"v{n}" for n in names]) + "\n")
+    row = csv_feed.read_feed_csv(spark, folder).first()
+    assert row["total_nacimientos"] == "vtotal_nacimientos" and row["anio"] == "vanio"

@@ -149,3 +149,8 @@ def test_allocation_decay_scales_totals_exactly(spark):
     got = {r["total_id"]: r["nacimientos"] for r in allocation.allocate(totals, w, catalog, decay=0.985).collect()}
     # 1000 x 0.985^2 = 970.225, floored; no decay in the base year; 985 / 0.985 = 1000 the year before.
     assert got == {1: 970, 2: 1000, 3: 1000}
+    many = [(i, "X", 2010 + i % 9, 1 + i * i * 37) for i in range(1080)]
+    totals = spark.createDataFrame(many, "total_id long, nombre_estado string, anio int, total long")
+    got = {r["total_id"]: r["nacimientos"] for r in allocation.allocate(totals, w, catalog, decay=0.985).collect()}
+    exact = {i: total * 197 ** (year - 2010) // 200 ** (year - 2010) for i, _, year, total in many}
+    assert got == {i: n for i, n in exact.items() if n > 0}
