@@ -96,7 +96,8 @@ def rejected_hosts(judged: DataFrame, host: str, failed: Column, most_failing: f
 
 def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass the rules and whose host isn't rejected, with unchanged columns."""
-    measured = measure_text(docs.withColumnRenamed("quality", "quality_of_input"), text)
+    # Written once, as measuring costs far more than reading the documents again.
+    measured = cut_lineage(measure_text(docs.withColumnRenamed("quality", "quality_of_input"), text))
     failed = F.col("quality.base_failed")
     bad = rejected_hosts(measured, host, failed)
     kept = measured.where(~failed).join(bad, named(host).eqNullSafe(bad["host"]), "left_anti").drop("quality")
