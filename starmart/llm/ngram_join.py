@@ -7,20 +7,21 @@ that share a whole fragment are gathered into clusters, and no link can
 run between clusters.  Inside a cluster the overlap of every two sets is
 counted fragment by fragment and summed, which gives their exact likeness.
 
-Equal sets are joined first and compared once, large clusters are compared
-block by block in separate tasks, and a task returns only as many links as connect
+Equal sets are joined first and compared once, large clusters are cut by set
+size and compared block by block in separate tasks, each with blocks of like sizes only, and a task returns only as many links as connect
 its texts, never all pairs.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.common import connected_components, named, read_table, whole_text
@@ -31,6 +32,8 @@ REMEMBERED_WORDS = 500_000
 # Sets whose sizes differ by less than this factor use the same fragments.
 SIZE_STEP = 1.5
 BLOCK = 1000
+# Blocks are numbered within their size class, which has fewer than this.
+CLASS_BLOCKS = 1 << 32
 # Texts of small clusters that one task call compares together.
 CALL_ROWS = 2000
 CELLS = 4_000_000
@@ -152,13 +155,35 @@ def _sketch(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
 
 
-def _compare(members: DataFrame, n: int, percent: int) -> DataFrame:
+def _size_class(size: Column, percent: int) -> Column:
+    """Sets that are alike enough are of the same or of neighbouring classes."""
+    return F.floor(F.log(size) / math.log(100.01 / percent))
+
+
+def _blocks(sizes: DataFrame, percent: int) -> DataFrame:
+    """The size classes of large clusters, each with its number of blocks and those of the classes below and above.
+
+    ``sizes`` has the cluster and n_shingles of every text to compare.
+    """
+    classes = sizes.groupBy("cluster", _size_class(F.col("n_shingles"), percent).alias("class")).agg(F.count("*").alias("n"))
+    order = Window.partitionBy("cluster").orderBy("class")
+    blocks = F.expr(f"n div {BLOCK} + 1")
+    beside = lambda step: F.when(F.lag("class", step).over(order) == F.col("class") - step, F.lag(blocks, step).over(order))
+    counted = classes.select(
+        "cluster", "class", blocks.alias("own"), beside(1).alias("below"), beside(-1).alias("above"),
+        F.sum("n").over(Window.partitionBy("cluster")).alias("total"),
+    )
+    return cut_lineage(counted.where(F.col("total") > BLOCK).drop("total"))
+
+
+def _compare(members: DataFrame, blocks: DataFrame, calls: int, n: int, percent: int) -> DataFrame:
     """Links between the texts of each cluster; ``members`` has doc_id, cluster and text."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for batch in batches:
-            yield batch[["cluster", "doc_id"]].assign(grams=[gram_set(t, n, hashes).tobytes() for t in batch["text"]])
+            found = [gram_set(t, n, hashes) for t in batch["text"]]
+            yield batch[["cluster", "doc_id"]].assign(size=[len(g) for g in found], grams=[g.tobytes() for g in found])
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -170,17 +195,21 @@ def _compare(members: DataFrame, n: int, percent: int) -> DataFrame:
                 found += _spanning_links(ids[a], ids[b], linked_pairs([grams[i] for i in a], [grams[i] for i in b], percent))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"))
-    large = sizes.where(F.col("n") > BLOCK).select("cluster", F.expr(f"n div {BLOCK} + 1").alias("blocks"))
-    calls = members.count() // CALL_ROWS + 1
-    prepared = members.select("cluster", "doc_id", "text").mapInPandas(sets, "cluster long, doc_id long, grams binary")
-    placed = prepared.join(large, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    with_others = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "cluster", "doc_id", "grams", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "blocks"
+    prepared = members.select("cluster", "doc_id", "text").mapInPandas(sets, "cluster long, doc_id long, size long, grams binary")
+    classed = prepared.where("size > 0").withColumn("class", _size_class(F.col("size"), percent))
+    placed = classed.join(blocks, ["cluster", "class"], "left")
+    block_of = lambda step, number: (F.col("class") + step) * CLASS_BLOCKS + number
+    all_of = lambda step, count: F.when(F.col(count) > 0, F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col(count) - 1), lambda i: block_of(step, i)
+    )).otherwise(F.array().cast("array<bigint>"))
+    is_large = F.col("own").isNotNull()
+    own = F.when(is_large, block_of(0, F.pmod(F.xxhash64("doc_id"), F.col("own")))).otherwise(0)
+    met = F.when(is_large, F.concat(all_of(-1, "below"), all_of(0, "own"), all_of(1, "above"))).otherwise(F.array(F.lit(0).cast("long")))
+    with_others = placed.select("cluster", "doc_id", "grams", own.alias("block"), is_large.alias("large"), F.explode(met).alias("with")).select(
+        "cluster", "doc_id", "grams", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "large"
     )
-    call = F.when(F.col("blocks") > 1, F.xxhash64("cluster", "one", "other")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(calls)))
-    return with_others.withColumn("call", call).drop("blocks").groupBy("call").applyInPandas(links, "a long, b long")
+    call = F.when(F.col("large"), F.xxhash64("cluster", "one", "other")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(calls)))
+    return with_others.withColumn("call", call).drop("large").groupBy("call").applyInPandas(links, "a long, b long")
 
 
 def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -226,7 +255,9 @@ def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "d
     least = F.expr("min(doc_id) over (partition by key)")
     clusters = connected_components(postings.select(F.col("doc_id").alias("a"), least.alias("b")).where("a <> b"))
     clusters = cut_lineage(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
-    links = _compare(_rows_of(docs, clusters).join(clusters, "doc_id"), n, percent)
+    blocks = _blocks(filled.select("doc_id", "n_shingles").join(clusters, "doc_id"), percent)
+    members = _rows_of(docs, clusters).join(clusters, "doc_id")
+    links = _compare(members, blocks, clusters.count() // CALL_ROWS + 1, n, percent)
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     groups = equal.join(linked, "first_id", "left").select("set_a", "set_b", F.coalesce("component", "first_id").alias("group"))
     named_groups = sketches.drop("keys").join(groups, ["set_a", "set_b"], "left")
