@@ -86,10 +86,16 @@ class IncrementalWarehouse:
         return {
             "dim_fecha": _read_or_empty(self.spark, self.path("dim_fecha"), DIM_FECHA_SCHEMA),
             "dim_estado": _read_or_empty(self.spark, self.path("dim_estado"), DIM_ESTADO_SCHEMA),
-            "dim_madre": _read_or_empty(self.spark, self.path("dim_madre"), DIM_MADRE_SCHEMA),
+            "dim_madre": self._mothers(),
             "dim_tipo_parto": _read_or_empty(self.spark, self.path("dim_tipo_parto"), DIM_TIPO_PARTO_SCHEMA),
         }
 
+    def _mothers(self) -> DataFrame:
+        """Mother profiles; one appended again with the flag false has that flag."""
+        stored = _read_or_empty(self.spark, self.path("dim_madre"), DIM_MADRE_SCHEMA)
+        others = [c for c in stored.columns if c != "is_adolescente"]
+        return stored.groupBy(*others).agg(F.bool_and("is_adolescente").alias("is_adolescente")).select(*stored.columns)
+
     def fact(self) -> DataFrame:
         path = self.path("fact_nacimientos")
         return read_fact(self.spark, path) if _exists(self.spark, path) else self.spark.createDataFrame([], FACT_SCHEMA)
@@ -120,41 +126,39 @@ class IncrementalWarehouse:
         return n_files
 
     def _extend_dimensions(self, new_lines: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+        """Append new members, and profiles whose teen flag the new lines contradict; nothing stored is rewritten."""
         current = self.dims()
-        fechas = current["dim_fecha"].unionByName(
-            build_dim_fecha(new_lines).join(current["dim_fecha"].select("fecha_key"), "fecha_key", "left_anti")
-        )
+        fechas = build_dim_fecha(new_lines).join(current["dim_fecha"].select("fecha_key"), "fecha_key", "left_anti")
         names = (
             new_lines.select(F.col("estado").alias("nombre_estado"))
             .where(F.col("nombre_estado").isNotNull() & (F.col("nombre_estado") != "")).distinct()
             .join(current["dim_estado"].select("nombre_estado"), "nombre_estado", "left_anti")
         )
-        estados = current["dim_estado"].unionByName(
-            _append_keys(enrich_state(names, catalog, "nombre_estado"), ["nombre_estado"], "estado_key",
-                         current["dim_estado"]).select(*[c.split()[0] for c in DIM_ESTADO_SCHEMA.split(", ")])
-        )
+        estados = _append_keys(
+            enrich_state(names, catalog, "nombre_estado"), ["nombre_estado"], "estado_key", current["dim_estado"]
+        ).select(*[c.split()[0] for c in DIM_ESTADO_SCHEMA.split(", ")])
         profiles = new_lines.groupBy(*MOTHER_NATURAL_KEY).agg(
             F.bool_and("is_adolescente").alias("is_adolescente"), F.min("nivel_escolar").alias("nivel_escolar")
-        ).join(current["dim_madre"].select(*MOTHER_NATURAL_KEY), MOTHER_NATURAL_KEY, "left_anti")
-        madres = current["dim_madre"].unionByName(
-            _append_keys(profiles, MOTHER_NATURAL_KEY, "madre_key", current["dim_madre"])
+        )
+        added = profiles.join(current["dim_madre"].select(*MOTHER_NATURAL_KEY), MOTHER_NATURAL_KEY, "left_anti")
+        contradicted = current["dim_madre"].where("is_adolescente").join(
+            profiles.where("not is_adolescente").select(*MOTHER_NATURAL_KEY), MOTHER_NATURAL_KEY, "left_semi"
+        ).withColumn("is_adolescente", F.lit(False))
+        madres = (
+            _append_keys(added, MOTHER_NATURAL_KEY, "madre_key", current["dim_madre"])
             .withColumn("edad_madre", F.lit(None).cast("int"))
             .select(*[c.split()[0] for c in DIM_MADRE_SCHEMA.split(", ")])
+            .unionByName(contradicted)
         )
         triples = new_lines.select(*DELIVERY_NATURAL_KEY).distinct().join(
             current["dim_tipo_parto"].select(*DELIVERY_NATURAL_KEY), DELIVERY_NATURAL_KEY, "left_anti"
         )
-        partos = current["dim_tipo_parto"].unionByName(
-            _append_keys(triples, DELIVERY_NATURAL_KEY, "tipo_parto_key", current["dim_tipo_parto"])
-            .select(*[c.split()[0] for c in DIM_TIPO_PARTO_SCHEMA.split(", ")])
+        partos = _append_keys(triples, DELIVERY_NATURAL_KEY, "tipo_parto_key", current["dim_tipo_parto"]).select(
+            *[c.split()[0] for c in DIM_TIPO_PARTO_SCHEMA.split(", ")]
         )
-        out = {}
         for name, df in [("dim_fecha", fechas), ("dim_estado", estados), ("dim_madre", madres), ("dim_tipo_parto", partos)]:
-            # Materialise before overwriting the folder it was read from.
-            frozen = cut_lineage(df)
-            frozen.coalesce(1).write.mode("overwrite").parquet(self.path(name))
-            out[name] = frozen
-        return out
+            df.coalesce(1).write.mode("append").parquet(self.path(name))
+        return self.dims()
 
     def _rebuild_years(self, touched: DataFrame, dims: dict[str, DataFrame]) -> None:
         lines = accepted(self.applied_lines()).join(
