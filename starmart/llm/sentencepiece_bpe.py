@@ -15,10 +15,11 @@ import functools
 import os
 import re
 import struct
+from collections.abc import Iterator
 from pathlib import Path
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ SPACE = "▁"
 # Words whose ids a worker remembers; the memory starts anew when it is full.
 REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
+# Texts whose results a task holds at a time.
+SLICE_ROWS = 256
 # No piece holds a space after another character, so text may be cut before each space.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 SUPPORTED = ("NORMAL", "UNKNOWN", "CONTROL", "BYTE")
@@ -151,9 +154,10 @@ def _worker_tools(model: bytes) -> tuple[PieceEncoder, sentencepiece.SentencePie
     return PieceEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
-def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+def encode_texts(df: DataFrame, model_file: str, text: str = "text", decode: bool = True) -> DataFrame:
     """``df`` with ``pieces``: a struct of the text's packed ``ids`` and the text ``decoded`` from them.
 
+    ``decoded`` is null unless ``decode`` is set.
     ``model_file`` is read once by the caller and sent with the tasks, so
     executors need no copy.  A null text counts as empty and gives the begin
     and end ids.  Every row is encoded whole and on its own; rows repeat as
@@ -162,12 +166,14 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFram
     """
     model = Path(model_file).read_bytes()
 
-    @F.pandas_udf("ids binary, decoded string")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("ids binary, decoded string")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, library = _worker_tools(model)
-        ids = [encoder.encode(t) for t in texts]
-        decoded = [library.decode(list(memoryview(i).cast("I"))) for i in ids]
-        return pd.DataFrame({"ids": ids, "decoded": decoded})
+        for texts in batches:
+            for start in range(0, len(texts), SLICE_ROWS):
+                ids = [encoder.encode(t) for t in texts.slice(start, SLICE_ROWS).to_pylist()]
+                decoded = [library.decode(list(memoryview(i).cast("I"))) if decode else None for i in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return df.withColumn("pieces", encoded(whole_text(text)))
 
