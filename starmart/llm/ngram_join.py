@@ -2,14 +2,16 @@
 
 All n-grams have one global order, that of their hashes, which is cut into
 fragments.  Two sets that are alike enough differ in fewer n-grams than
-there are fragments, so at least one fragment is the same in both: texts
-that share a whole fragment are gathered into clusters, and no link can
-run between clusters.  Inside a cluster the overlap of every two sets is
+there are fragments, so some fragments are the same in both, and one is even
+when each set leaves out its lightest, which texts share by chance: texts that
+share a whole fragment are gathered into clusters, and no link can run between
+clusters.  Inside a cluster the overlap of every two sets is
 counted fragment by fragment and summed, which gives their exact likeness.
 
 Equal sets are joined first and compared once, large clusters are cut by set
-size and compared block by block in separate tasks, each with blocks of like sizes only, and a task returns only as many links as connect
-its texts, never all pairs.
+size and compared block by block in separate tasks, each with blocks of like
+sizes only, and a task returns only as many links as connect its texts, never
+all pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from starmart.session import cut_lineage
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 REMEMBERED_WORDS = 500_000
-# Sets whose sizes differ by less than this factor use the same fragments.
+# Size classes grow by this factor; sets of one class use the same fragments.
 SIZE_STEP = 1.5
 BLOCK = 1000
 # Blocks are numbered within their size class, which has fewer than this.
@@ -72,30 +74,39 @@ def gram_set(text: str, n: int, hashes: dict[bytes, int]) -> np.ndarray:
     return np.unique(grams)
 
 
+def _heaviest_fragments(grams: np.ndarray, family: int, differing: int) -> np.ndarray:
+    """Keys of the set's fragments without the lightest.
+
+    Two sets that differ in at most ``differing`` n-grams have more equal fragments than are left
+    out here.  Both leave out by the same order, so they share the last equal one in it.
+    """
+    count = differing + differing // 4 + 1
+    fragment = (((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(fragment, prepend=-1))
+    sums = np.zeros(count, np.uint64)
+    sums[fragment[starts]] = np.add.reduceat(_mix(grams), starts)
+    keys = _mix(_mix(sums) + np.arange(count, dtype=np.uint64) * np.uint64(256) + np.uint64(family))
+    return keys[np.lexsort((keys, np.bincount(fragment, minlength=count)))[count - differing - 1 :]]
+
+
 def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the set's fragments: two sets with a likeness of ``percent`` or more share at least one."""
+    """Keys of the set's fragments: two sets with a likeness of ``percent`` or more share at least one.
+
+    Sets of one size class share a key of that class, sets on both sides of a class's end one of that end.
+    """
     size, step = len(grams), max(SIZE_STEP, 100 / percent)
     if not size:
         return np.empty(0, np.uint64)
     own = 0
     while int(step ** (own + 1)) < size:
         own += 1
-    keys = []
-    for level in (own, own + 1):
-        largest = int(step ** (level + 1))
-        if level > own and size * 100 < (int(step**level) + 1) * percent:
-            break  # no set of the next size class is alike enough
-        differing = (100 - percent) * 2 * largest // (100 + percent)
-        count = differing + differing // 4 + 1
-        fragment = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(fragment, prepend=np.uint64(count)))
-        sums = np.add.reduceat(_mix(grams), starts)
-        filled = fragment[starts]
-        if count - len(filled) >= count - differing:
-            # So few fragments are filled that two like sets might share only empty ones.
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), filled)
-            filled, sums = np.concatenate([filled, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
-        keys.append(_mix(_mix(sums) + filled * np.uint64(64) + np.uint64(level)))
+    below, largest = int(step**own), int(step ** (own + 1))
+    most_differing = lambda both_sizes: both_sizes * (100 - percent) // (100 + percent)
+    keys = [_heaviest_fragments(grams, 2 * own, most_differing(2 * largest))]
+    if size * 100 >= (largest + 1) * percent:
+        keys.append(_heaviest_fragments(grams, 2 * own + 1, most_differing(largest + largest * 100 // percent)))
+    if own and below * 100 >= size * percent:
+        keys.append(_heaviest_fragments(grams, 2 * own - 1, most_differing(below + below * 100 // percent)))
     return np.concatenate(keys)
 
 
