@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from starmart.llm.common import connected_components, named, read_table, whole_t
 from starmart.session import cut_lineage
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
+SLICE_ROWS = 256
 # Size classes grow by this factor; sets of one class use the same fragments.
 SIZE_STEP = 1.5
 BLOCK = 1000
@@ -149,21 +151,28 @@ def _spanning_links(ids_a: np.ndarray, ids_b: np.ndarray, linked: np.ndarray) ->
     return [(i, j) for i, j in zip([*ids_a, *ids_b], [*a, *b], strict=True) if i != j]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that a task holds few texts and results at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _sketch(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document its set size, a digest of the set and its fragment keys."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        for batch in batches:
-            sets = [gram_set(t, n, hashes) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
-                "set_a": [int(_mix(s).sum().view(np.int64)) if len(s) else 0 for s in sets],
-                "set_b": [int(_mix(s + np.uint64(1)).sum().view(np.int64)) if len(s) else 0 for s in sets],
-                "keys": [fragment_keys(s, percent).view(np.int64) for s in sets],
+        for part in _slices(batches):
+            sets = [gram_set(t, n, hashes) for t in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "set_a": pa.array([int(_mix(s).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+                "set_b": pa.array([int(_mix(s + np.uint64(1)).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+                "keys": pa.array([fragment_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
             })
 
-    return docs.mapInPandas(run, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
 
 
 def _size_class(size: Column, percent: int) -> Column:
@@ -190,11 +199,14 @@ def _blocks(sizes: DataFrame, percent: int) -> DataFrame:
 def _compare(members: DataFrame, blocks: DataFrame, calls: int, n: int, percent: int) -> DataFrame:
     """Links between the texts of each cluster; ``members`` has doc_id, cluster and text."""
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        for batch in batches:
-            found = [gram_set(t, n, hashes) for t in batch["text"]]
-            yield batch[["cluster", "doc_id"]].assign(size=[len(g) for g in found], grams=[g.tobytes() for g in found])
+        for part in _slices(batches):
+            found = [gram_set(t, n, hashes) for t in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "cluster": part["cluster"], "doc_id": part["doc_id"], "size": pa.array([len(g) for g in found], pa.int64()),
+                "grams": pa.array([g.tobytes() for g in found], pa.binary()),
+            })
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -206,7 +218,7 @@ def _compare(members: DataFrame, blocks: DataFrame, calls: int, n: int, percent:
                 found += _spanning_links(ids[a], ids[b], linked_pairs([grams[i] for i in a], [grams[i] for i in b], percent))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    prepared = members.select("cluster", "doc_id", "text").mapInPandas(sets, "cluster long, doc_id long, size long, grams binary")
+    prepared = members.select("cluster", "doc_id", "text").mapInArrow(sets, "cluster long, doc_id long, size long, grams binary")
     classed = prepared.where("size > 0").withColumn("class", _size_class(F.col("size"), percent))
     placed = classed.join(blocks, ["cluster", "class"], "left")
     block_of = lambda step, number: (F.col("class") + step) * CLASS_BLOCKS + number

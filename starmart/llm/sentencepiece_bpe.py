@@ -150,8 +150,8 @@ class PieceEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _worker_tools(model: bytes) -> tuple[PieceEncoder, sentencepiece.SentencePieceProcessor]:
-    return PieceEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+def _encoder(model: bytes) -> PieceEncoder:
+    return PieceEncoder(model)
 
 
 def encode_texts(df: DataFrame, model_file: str, text: str = "text", decode: bool = True) -> DataFrame:
@@ -168,7 +168,8 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text", decode: boo
 
     @F.arrow_udf("ids binary, decoded string")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, library = _worker_tools(model)
+        encoder = _encoder(model)
+        library = sentencepiece.SentencePieceProcessor(model_proto=model) if decode else None
         for texts in batches:
             for start in range(0, len(texts), SLICE_ROWS):
                 ids = [encoder.encode(t) for t in texts.slice(start, SLICE_ROWS).to_pylist()]
