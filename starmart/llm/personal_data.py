@@ -2,14 +2,18 @@
 
 Precise rules find e-mail and IP addresses, card numbers and phone
 numbers.  Beyond these, generous patterns propose further spans, which may
-overlap; boosted trees score each by its format and the characters before it,
-and thresholds calibrated on held-out candidates decide which to redact.  The trees
+overlap.  Those of a known format or after a telling word are always redacted, in a
+corpus of any size.  Boosted trees score the others by their format and the characters
+before them, and thresholds calibrated on held-out candidates decide which to redact.  The trees
 learn from candidates of the corpus itself that precise rules confirm.  All
 of it is column expressions: the trees become nested conditions.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,14 +35,14 @@ PROPOSALS = {
     "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[ ().-]{0,3}+[0-9]){7,}+(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+",
 }
-# Formats that are known to be secrets, from which the trees learn.
+# Formats that are known to be secrets, and words that introduce one.
 KNOWN_SECRET = r"^AKIA[0-9A-Z]{16}$"
 KNOWN_CUE = r"(?i)(password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?$"
 BEFORE = 24
 FEATURES = ("length", "digits", "upper", "lower", "marks", "plus", "assigned", "quoted", "cue", "checksum")
 
-# Texts with digits that the trees learn from, those with the smallest hashes.
-SAMPLE_TEXTS = 3000
+# The trees learn from so many candidates of each kind and label, those with the smallest hashes.
+SAMPLE_CANDIDATES = 1000
 TREES, DEPTH = 8, 3
 LEAST_PRECISION = 0.98
 LEAST_CONFIRMED = 20
@@ -93,6 +97,17 @@ def _overlaps(spans: Column, m: Column) -> Column:
     return F.exists(spans, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
 
 
+def _covered(spans: Column, m: Column) -> Column:
+    return F.exists(spans, lambda b: (b["start"] <= m["start"]) & (m["end"] <= b["end"]))
+
+
+def _known(kind: str, m: Column) -> Column:
+    """Whether a proposal is personal data for certain, whatever else the corpus holds."""
+    if kind != "secret":
+        return F.lit(False)
+    return F.regexp_like(m["value"], F.lit(KNOWN_SECRET)) | F.regexp_like(m["before"], F.lit(KNOWN_CUE))
+
+
 def _tree(node, features: list[Column]) -> Column:
     """The conditions of a fitted tree."""
     if node.subtreeDepth() == 0:
@@ -115,27 +130,32 @@ class Scorer:
 
 
 def fit_scorer(docs: DataFrame, text: str = "text") -> Scorer | None:
-    """Learn from the candidates of ``SAMPLE_TEXTS`` texts; None if the rules confirm too few or all of them.
+    """Learn from the candidates of all texts; None if the rules confirm too few or all of them.
 
     A candidate counts as personal data if a precise rule confirms it.  Half of
-    the candidates train the trees; the other half sets each threshold, above
-    which at least ``LEAST_PRECISION`` of the candidates of every score are confirmed.
+    the candidates are for training, which takes up to ``SAMPLE_CANDIDATES`` of each kind and
+    label, so rare ones are learnt from in a corpus of any size.  All of the other half set each
+    threshold, above which at least ``LEAST_PRECISION`` of the candidates of every score are confirmed.
     """
     texts = docs.select(whole_text(text).alias("text")).where(F.regexp_like("text", F.lit("[0-9]")))
-    texts = cut_lineage(bounded_sample(texts, F.col("text"), SAMPLE_TEXTS))
-    base = texts.select("text", F.concat(*_base(F.col("text")).values()).alias("base"))
-    rows = []
-    for kind, pattern in PROPOSALS.items():
-        known = lambda m: _overlaps(F.col("base"), m) | F.regexp_like(m["value"], F.lit(KNOWN_SECRET)) | F.regexp_like(m["before"], F.lit(KNOWN_CUE))
-        rows.append(base.select("base", F.explode(_matches(F.col("text"), pattern)).alias("m")).select(
-            F.lit(kind).alias("kind"), known(F.col("m")).cast("double").alias("label"),
-            F.pmod(F.xxhash64("m.value"), F.lit(2)).alias("half"), *[f.alias(n) for f, n in zip(_features(F.col("m")), FEATURES, strict=True)],
-        ))
-    rows = cut_lineage(rows[0].unionByName(rows[1]).coalesce(1))
-    seen = {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
-    if min(seen.get((0, 0.0), 0), seen.get((0, 1.0), 0)) < LEAST_CONFIRMED:
+    base = F.concat(*_base(F.col("text")).values())
+    told = lambda kind: lambda m: F.struct(F.lit(kind).alias("kind"), m.alias("m"), _known(kind, m).alias("known"))
+    proposed = F.concat(*[F.transform(_matches(F.col("text"), pattern), told(kind)) for kind, pattern in PROPOSALS.items()])
+    found = texts.select(base.alias("base"), proposed.alias("proposed")).select("base", F.explode("proposed").alias("p")).select("base", "p.*")
+    rows = cut_lineage(found.select(
+        "kind", (F.col("known") | _overlaps(F.col("base"), F.col("m"))).cast("double").alias("label"),
+        F.pmod(F.xxhash64("m.value"), F.lit(2)).alias("half"), F.xxhash64("m.value", "m.before").alias("candidate"),
+        *[f.alias(n) for f, n in zip(_features(F.col("m")), FEATURES, strict=True)],
+    ).distinct())
+    groups = rows.where("half = 0").groupBy("kind", "label").count().collect()
+    if any(sum(r["count"] for r in groups if r["label"] == label) < LEAST_CONFIRMED for label in (0.0, 1.0)):
         return None
-    train = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("half = 0"))
+    samples = [
+        bounded_sample(rows.where((F.col("half") == 0) & (F.col("kind") == r["kind"]) & (F.col("label") == r["label"])), F.col("candidate"), SAMPLE_CANDIDATES)
+        for r in sorted(groups)
+    ]
+    sample = cut_lineage(functools.reduce(DataFrame.unionByName, samples).coalesce(1))
+    train = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, checkpointInterval=-1).fit(train.select("features", "label"))
     trees = [t._java_obj.rootNode() for t in model.trees]
     scorer = Scorer(trees, list(model.treeWeights), {})
@@ -155,18 +175,24 @@ def fit_scorer(docs: DataFrame, text: str = "text") -> Scorer | None:
 def find_personal_data(df: DataFrame, scorer: Scorer | None, text: str = "text") -> DataFrame:
     """``df`` with ``private``: an array of spans with ``kind``, ``start`` and ``end`` (characters, end exclusive).
 
-    The spans of the precise rules come first, by kind and start; those the
-    scorer adds (kinds ``number`` and ``secret``) overlap none of them.  A null text
+    The spans of the precise rules come first, by kind and start.  Proposals that are known to be
+    personal data follow (kinds ``number`` and ``secret``) unless a span covers them whole, and with
+    them those that the scorer adds, which overlap no span before them.  A null text
     counts as empty and has none.  Other columns pass through; one named ``private`` is replaced.
     """
     whole = whole_text(text)
     base = _base(whole)
     span = lambda kind: lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"))
     found = df.withColumn("private", F.concat(*[F.transform(base[k], span(k)) for k in KINDS]))
-    for kind, least in (scorer.thresholds if scorer else {}).items():
-        good = F.filter(
-            _matches(whole, PROPOSALS[kind]), lambda m, least=least: ~_overlaps(F.col("private"), m) & (scorer.score(_features(m)) >= least)
-        )
+    thresholds = scorer.thresholds if scorer else {}
+
+    def is_private(kind: str) -> Callable[[Column], Column]:
+        known = lambda m: _known(kind, m) & ~_covered(F.col("private"), m)
+        scored = lambda m: ~_overlaps(F.col("private"), m) & (scorer.score(_features(m)) >= thresholds[kind])
+        return (lambda m: known(m) | scored(m)) if kind in thresholds else known
+
+    for kind, pattern in PROPOSALS.items():
+        good = F.filter(_matches(whole, pattern), is_private(kind))
         found = found.withColumn("private", F.concat("private", F.transform(good, span(kind))))
     return found
 
