@@ -3,9 +3,11 @@
 Precise rules find e-mail and IP addresses, card numbers and phone
 numbers.  Beyond these, generous patterns propose further spans, which may
 overlap.  Those of a known format or after a telling word are always redacted, in a
-corpus of any size.  Boosted trees score the others by their format and the characters
-before them, and thresholds calibrated on held-out candidates decide which to redact.  The trees
-learn from candidates of the corpus itself that precise rules confirm.  All
+corpus of any size.  Boosted trees score the others by their format and punctuation, and
+thresholds calibrated on held-out candidates decide which to redact.  The trees
+learn from the known ones of the corpus itself: a format that nearly always follows a
+telling word is redacted without that word too.  What the precise rules find
+teaches them nothing, as it needs no second finder.  All
 of it is column expressions: the trees become nested conditions.
 """
 
@@ -38,8 +40,16 @@ PROPOSALS = {
 # Formats that are known to be secrets, and words that introduce one.
 KNOWN_SECRET = r"^AKIA[0-9A-Z]{16}$"
 KNOWN_CUE = r"(?i)(password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?$"
+# Words that introduce a phone or card number, also in German, French and Spanish.
+NUMBER_CUE = (
+    r"(?iu)(?<!\p{L})(tel|telephone|telefon|t[eé]l[eé]phone|tel[eé]fono|phone|mobile|handy|m[oó]vil|portable|fax|whatsapp|call(?: (?:me|us))?(?: (?:at|on))?"
+    r"|(?:credit|debit|bank)? ?card|kreditkarte|karte|carte|tarjeta)(?:[ -]?(?:number|num|no|nr|nummer|num[eé]ro|n[uú]mero))?[\s.:=#]{0,3}[\"'(]?$"
+)
+# A date, perhaps with the hour after it, is no phone number even after such a word.
+DATE = r"^(?:[12][0-9]{3}([.-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([.-])[0-3]?[0-9]\2[12][0-9]{3})(?: [0-9]{1,2})?$"
 BEFORE = 24
-FEATURES = ("length", "digits", "upper", "lower", "marks", "plus", "assigned", "quoted", "cue", "checksum")
+# The telling words are no feature: the trees would learn to reject whatever lacks them.
+FEATURES = ("number", "length", "digits", "upper", "lower", "marks", "plus", "assigned", "quoted", "checksum")
 
 # The trees learn from so many candidates of each kind and label, those with the smallest hashes.
 SAMPLE_CANDIDATES = 1000
@@ -82,13 +92,13 @@ def _base(text: Column) -> dict[str, Column]:
     }
 
 
-def _features(m: Column) -> list[Column]:
+def _features(kind: Column, m: Column) -> list[Column]:
     count = lambda pattern: F.char_length(F.regexp_replace(m["value"], pattern, ""))
     before = lambda pattern: F.regexp_like(m["before"], F.lit(pattern)).cast("double")
     return [
-        F.char_length(m["value"]).cast("double"), count("[^0-9]").cast("double"), count("[^A-Z]").cast("double"),
+        (kind == "number").cast("double"), F.char_length(m["value"]).cast("double"), count("[^0-9]").cast("double"), count("[^A-Z]").cast("double"),
         count("[^a-z]").cast("double"), count("[A-Za-z0-9]").cast("double"), m["value"].startswith("+").cast("double"),
-        before(r"[=:]\s*[\"']?$"), before(r"[\"']$"), before(r"(?i)(key|token|pass|secret|phone|tel|call|card|mail)"),
+        before(r"[=:]\s*[\"']?$"), before(r"[\"']$"),
         F.call_function("luhn_check", F.regexp_replace(m["value"], "[^0-9]", "")).cast("double"),
     ]
 
@@ -101,10 +111,17 @@ def _covered(spans: Column, m: Column) -> Column:
     return F.exists(spans, lambda b: (b["start"] <= m["start"]) & (m["end"] <= b["end"]))
 
 
+def _cards_in_a_row(digits: Column) -> Column:
+    """Whether these are several card numbers of 16 digits, which are too long together for the card rule."""
+    cards = F.regexp_extract_all(digits, F.lit("[0-9]{16}"), F.lit(0))
+    return (F.size(cards) > 1) & (F.char_length(digits) == 16 * F.size(cards)) & F.forall(cards, lambda c: F.call_function("luhn_check", c))
+
+
 def _known(kind: str, m: Column) -> Column:
     """Whether a proposal is personal data for certain, whatever else the corpus holds."""
-    if kind != "secret":
-        return F.lit(False)
+    if kind == "number":
+        cued = F.regexp_like(m["before"], F.lit(NUMBER_CUE)) & ~F.regexp_like(m["value"], F.lit(DATE))
+        return cued | _cards_in_a_row(F.regexp_replace(m["value"], "[^0-9]", ""))
     return F.regexp_like(m["value"], F.lit(KNOWN_SECRET)) | F.regexp_like(m["before"], F.lit(KNOWN_CUE))
 
 
@@ -130,22 +147,22 @@ class Scorer:
 
 
 def fit_scorer(docs: DataFrame, text: str = "text") -> Scorer | None:
-    """Learn from the candidates of all texts; None if the rules confirm too few or all of them.
+    """Learn from the candidates of all texts that no precise rule covers; None if too few or all of them are known.
 
-    A candidate counts as personal data if a precise rule confirms it.  Half of
+    A candidate counts as personal data if its format or the word before it tells.  Half of
     the candidates are for training, which takes up to ``SAMPLE_CANDIDATES`` of each kind and
     label, so rare ones are learnt from in a corpus of any size.  All of the other half set each
-    threshold, above which at least ``LEAST_PRECISION`` of the candidates of every score are confirmed.
+    threshold, above which at least ``LEAST_PRECISION`` of the candidates of every score are known.
     """
     texts = docs.select(whole_text(text).alias("text")).where(F.regexp_like("text", F.lit("[0-9]")))
     base = F.concat(*_base(F.col("text")).values())
     told = lambda kind: lambda m: F.struct(F.lit(kind).alias("kind"), m.alias("m"), _known(kind, m).alias("known"))
     proposed = F.concat(*[F.transform(_matches(F.col("text"), pattern), told(kind)) for kind, pattern in PROPOSALS.items()])
-    found = texts.select(base.alias("base"), proposed.alias("proposed")).select("base", F.explode("proposed").alias("p")).select("base", "p.*")
+    found = texts.select(base.alias("base"), proposed.alias("proposed")).select("base", F.explode("proposed").alias("p")).select("base", "p.*").where(~_overlaps(F.col("base"), F.col("m")))
     rows = cut_lineage(found.select(
-        "kind", (F.col("known") | _overlaps(F.col("base"), F.col("m"))).cast("double").alias("label"),
+        "kind", F.col("known").cast("double").alias("label"),
         F.pmod(F.xxhash64("m.value"), F.lit(2)).alias("half"), F.xxhash64("m.value", "m.before").alias("candidate"),
-        *[f.alias(n) for f, n in zip(_features(F.col("m")), FEATURES, strict=True)],
+        *[f.alias(n) for f, n in zip(_features(F.col("kind"), F.col("m")), FEATURES, strict=True)],
     ).distinct())
     groups = rows.where("half = 0").groupBy("kind", "label").count().collect()
     if any(sum(r["count"] for r in groups if r["label"] == label) < LEAST_CONFIRMED for label in (0.0, 1.0)):
@@ -188,7 +205,7 @@ def find_personal_data(df: DataFrame, scorer: Scorer | None, text: str = "text")
 
     def is_private(kind: str) -> Callable[[Column], Column]:
         known = lambda m: _known(kind, m) & ~_covered(F.col("private"), m)
-        scored = lambda m: ~_overlaps(F.col("private"), m) & (scorer.score(_features(m)) >= thresholds[kind])
+        scored = lambda m: ~_overlaps(F.col("private"), m) & (scorer.score(_features(F.lit(kind), m)) >= thresholds[kind])
         return (lambda m: known(m) | scored(m)) if kind in thresholds else known
 
     for kind, pattern in PROPOSALS.items():
