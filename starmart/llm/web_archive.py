@@ -34,6 +34,7 @@ SAMPLE_RECORDS = 500
 SAMPLE_BYTES = 20_000
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
+UNNUMBERED = "urn:x-unnumbered-page:"
 WRITTEN_AT = "2000-01-01T00:00:00Z"
 
 
@@ -45,12 +46,19 @@ def _header_value(text: str | None) -> str:
     return "".join(" " if c in "\r\n" else c for c in text or "about:blank")
 
 
-def build_record(key: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _record_id(key: int | None, url: str | None, payload: bytes) -> str:
+    """The page's id, or for a page without one a digest of its address and payload."""
+    if key is not None:
+        return f"<urn:x-page:{key}>"
+    return f"<{UNNUMBERED}{hashlib.sha256(repr(url).encode() + payload).hexdigest()}>"
+
+
+def build_record(key: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A response record, or a revisit record of the response ``refers_to``."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     lines = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:x-page:{key}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_record_id(key, url, payload)}",
         f"WARC-Date: {WRITTEN_AT}", f"WARC-Target-URI: {_header_value(url)}", f"WARC-Payload-Digest: sha1:{_digest(payload)}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
     ]
@@ -67,7 +75,7 @@ def parse_record(record: bytes) -> dict:
     block = rest[: int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     length = int(http.rpartition(b"Content-Length: ")[2])
-    key = lambda value: int(value.rpartition(":")[2].rstrip(">")) if value else None
+    key = lambda value: int(value.rpartition(":")[2].rstrip(">")) if value and UNNUMBERED not in value else None
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     stored = fields["WARC-Type"] == "response"
     if stored and (_digest(payload) != digest or len(payload) != length):
@@ -91,8 +99,8 @@ def compress(record: bytes, dictionary: zstandard.ZstdCompressionDict | None) ->
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from ``SAMPLE_RECORDS`` pages; empty if there is too little to learn from."""
     rows = pages.select("page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
-    rows = bounded_sample(rows, F.col("page_id"), SAMPLE_RECORDS).collect()
-    samples = [build_record(r["page_id"] or 0, r["url"], bytes(r["payload"]), None) for r in rows]
+    rows = bounded_sample(rows, F.coalesce("page_id", F.xxhash64("url")), SAMPLE_RECORDS).collect()
+    samples = [build_record(r["page_id"], r["url"], bytes(r["payload"]), None) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -104,21 +112,21 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
 
     The payload is the body in UTF-8 (null: empty).  Of rows with equal
     payloads of at least ``least_bytes`` bytes the one with the smallest
-    id holds the payload and the others revisit it.  Ids are whole numbers; rows
-    without one are not archived, as nothing could refer to them, and rows with equal
-    ids and payloads are one record.  A null url is written as ``about:blank``.
+    id holds the payload and the others revisit it.  Ids are whole numbers.  A row
+    without one is archived under a digest of its url and payload; it revisits a row with
+    an id, or holds its payload itself if no such row has an equal one.  A null url is written as ``about:blank``.
     Other columns are ignored; an empty table gives a folder without records.
     """
     pages_with_payload = pages.select(
         named(page_id).cast("long").alias("page_id"), named(url).cast("string").alias("url"),
         F.coalesce(named(body), F.lit("")).cast("binary").alias("payload"),
-    ).where("page_id is not null")
+    )
     digest = [F.sha1("payload").alias("digest"), F.octet_length("payload").alias("length")]
     rows = pages_with_payload
     first = rows.where(F.octet_length("payload") >= least_bytes).groupBy(*digest).agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
     shared = first.where("n > 1").drop("n")
     rows = rows.select("*", *digest).join(shared, ["digest", "length"], "left").drop("digest", "length")
-    rows = rows.withColumn("refers_to", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")))
+    rows = rows.withColumn("refers_to", F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id")))
     dictionary = train_dictionary(pages_with_payload)
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,11 +134,13 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         opening = DICTIONARY_MAGIC + len(dictionary).to_bytes(4, "little") + dictionary
         yield pd.DataFrame({"frame": [opening]})
         for batch in batches:
-            ids = [None if pd.isna(x) else int(x) for x in batch["refers_to"]]
-            columns = zip(batch["page_id"], batch["url"], batch["payload"], ids, strict=True)
+            ids, firsts = ([None if pd.isna(x) else int(x) for x in batch[c]] for c in ("page_id", "refers_to"))
+            columns = zip(ids, batch["url"], batch["payload"], firsts, strict=True)
             yield pd.DataFrame({"frame": [compress(build_record(k, u, bytes(p), r), shared_words) for k, u, p, r in columns]})
 
-    out = rows.select("page_id", "url", "payload", "refers_to").mapInPandas(frames, "frame binary")
+    # As text, since pandas rounds large whole numbers in a column with nulls.
+    texts = [F.col(c).cast("string").alias(c) for c in ("page_id", "refers_to")]
+    out = rows.select("url", "payload", *texts).mapInPandas(frames, "frame binary")
     out.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR.decode("latin-1")).option("maxRecordsPerFile", 0).text(path)
 
 
@@ -150,9 +160,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         shared_words = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         expand = zstandard.ZstdDecompressor(dict_data=shared_words).decompress
         for batch in batches:
-            rows = pd.DataFrame([parse_record(expand(bytes(f))) for f in batch["frame"]])
-            if len(rows):
-                yield rows.assign(refers_to=rows["refers_to"].astype("Int64"))
+            rows = [parse_record(expand(bytes(f))) for f in batch["frame"]]
+            if rows:
+                yield pd.DataFrame(rows).assign(**{c: pd.array([r[c] for r in rows], dtype="Int64") for c in ("page_id", "refers_to")})
 
     return frames.where(~is_opening).mapInPandas(records, schema)
 

@@ -22,7 +22,7 @@ def test_archive_round_trip(spark, tmp_path):
     path = str(tmp_path / "set")
     web_archive.write_archive(spark.createDataFrame(rows + [(i, "u", f"page {i} " * 50, None) for i in range(100, 160)], PAGES), path)
     found = {r["page_id"]: r for r in web_archive.read_archive(spark, path).collect()}
-    assert len(found) == 65
+    assert len(found) == 66 and bytes(found[None]["payload"]) == b"lost"
     assert (found[2]["record_type"], found[5]["record_type"], found[5]["refers_to"], found[8]["refers_to"]) == ("response", "revisit", 2, 7)
     assert bytes(found[2]["payload"]).decode() == page and found[5]["payload_bytes"] == len(page.encode())
     assert found[5]["payload_digest"] == base64.b32encode(hashlib.sha1(page.encode()).digest()).decode()
@@ -34,6 +34,17 @@ def test_archive_round_trip(spark, tmp_path):
         assert not text or text.startswith(b"WARC/1.1\r\n")
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    large = 2**60 + 1
+    rows = [(None, "a", "one", None), (None, "b", "one", None), (None, None, "two", None), (large, "c", "two", None), (large + 1, "d", "two", None)]
+    path = str(tmp_path / "set")
+    web_archive.write_archive(spark.createDataFrame(rows, PAGES).coalesce(1), path)
+    found = {r["url"]: (r["page_id"], r["refers_to"], r["payload"] and bytes(r["payload"])) for r in web_archive.read_archive(spark, path).collect()}
+    assert found == {
+        "a": (None, None, b"one"), "b": (None, None, b"one"), "about:blank": (None, large, None), "c": (large, None, b"two"), "d": (large + 1, large, None),
+    }
+
+
 def test_empty_archive(spark, tmp_path):
     path = str(tmp_path / "none")
     web_archive.write_archive(spark.createDataFrame([], PAGES), path)
