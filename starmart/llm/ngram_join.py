@@ -45,7 +45,7 @@ CELLS = 4_000_000
 FILTER_WORDS = 1 << 18
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
@@ -151,7 +151,7 @@ def _spanning_links(ids_a: np.ndarray, ids_b: np.ndarray, linked: np.ndarray) ->
     return [(i, j) for i, j in zip([*ids_a, *ids_b], [*a, *b], strict=True) if i != j]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A few rows at a time, so that a task holds few texts and results at once."""
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
@@ -162,8 +162,8 @@ def _sketch(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document its set size, a digest of the set and its fragment keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
-        for part in _slices(batches):
+        hashes = WordHashes()
+        for part in slices(batches):
             sets = [gram_set(t, n, hashes) for t in part["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
@@ -200,8 +200,8 @@ def _compare(members: DataFrame, blocks: DataFrame, calls: int, n: int, percent:
     """Links between the texts of each cluster; ``members`` has doc_id, cluster and text."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
-        for part in _slices(batches):
+        hashes = WordHashes()
+        for part in slices(batches):
             found = [gram_set(t, n, hashes) for t in part["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "cluster": part["cluster"], "doc_id": part["doc_id"], "size": pa.array([len(g) for g in found], pa.int64()),
@@ -235,7 +235,7 @@ def _compare(members: DataFrame, blocks: DataFrame, calls: int, n: int, percent:
     return with_others.withColumn("call", call).drop("large").groupBy("call").applyInPandas(links, "a long, b long")
 
 
-def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ids may be among ``ids``: all that are, and few others.
 
     The ids are folded into a bit field of fixed size, so their texts alone, not all texts, go into
@@ -279,7 +279,7 @@ def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "d
     clusters = connected_components(postings.select(F.col("doc_id").alias("a"), least.alias("b")).where("a <> b"))
     clusters = cut_lineage(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
     blocks = _blocks(filled.select("doc_id", "n_shingles").join(clusters, "doc_id"), percent)
-    members = _rows_of(docs, clusters).join(clusters, "doc_id")
+    members = rows_of(docs, clusters).join(clusters, "doc_id")
     links = _compare(members, blocks, clusters.count() // CALL_ROWS + 1, n, percent)
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     groups = equal.join(linked, "first_id", "left").select("set_a", "set_b", F.coalesce("component", "first_id").alias("group"))
