@@ -28,8 +28,9 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from starmart.llm.common import read_table, whole_text
 
 SPACE = "▁"
-# Words whose ids a worker remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 300_000
+# Words whose ids a task remembers, and pairs of pieces it has compared; both are forgotten when the task ends.
+REMEMBERED_WORDS = 60_000
+REMEMBERED_PAIRS = 1 << 16
 LONGEST_REMEMBERED = 64
 # Texts whose results a task holds at a time.
 SLICE_ROWS = 256
@@ -81,7 +82,7 @@ class PieceEncoder:
         special = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == kinds.CONTROL}
         self.begin = struct.pack("<I", special[spec.trainer_spec.bos_piece])
         self.end = struct.pack("<I", special[spec.trainer_spec.eos_piece])
-        self.compatible = functools.lru_cache(maxsize=1 << 18)(self._compatible)
+        self.compatible = functools.lru_cache(maxsize=REMEMBERED_PAIRS)(self._compatible)
         self.automaton = ahocorasick.Automaton()
         for piece in self.score:
             # Pieces that no sequence of merges produces never occur in a result.
@@ -141,6 +142,12 @@ class PieceEncoder:
         known = [self.ids.get(p) or b"".join([self.byte_ids[b] for b in p.encode()]) for p in self.split(chunk)]
         return b"".join(known)
 
+    def forget(self) -> None:
+        """Free what was remembered; the worker process lives on between tasks."""
+        self.remembered.clear()
+        self.compatible.cache_clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, text: str) -> bytes:
         """Ids of the whole text with begin and end ids, packed as little-endian unsigned 32-bit integers."""
         if not text:
@@ -175,6 +182,7 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text", decode: boo
                 ids = [encoder.encode(t) for t in texts.slice(start, SLICE_ROWS).to_pylist()]
                 decoded = [library.decode(list(memoryview(i).cast("I"))) if decode else None for i in ids]
                 yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
+        encoder.forget()
 
     return df.withColumn("pieces", encoded(whole_text(text)))
 
