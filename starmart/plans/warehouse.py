@@ -41,7 +41,7 @@ from starmart.plans.conform import (
     year_value,
 )
 from starmart.session import cut_lineage, warehouse_root
-from starmart.sources.tables import FACT_SCHEMA, Star, read_feed, read_star, read_table
+from starmart.sources.tables import FACT_SCHEMA, TABLE_SCHEMAS, Star, read_feed, read_star, read_table
 
 FACT_KEYS = ["fecha_key", "estado_key", "madre_key", "tipo_parto_key"]
 MOTHER_NATURAL_KEY = ["grupo_edad", "escolaridad", "estado_civil"]
@@ -296,10 +296,10 @@ def default_target(spark: SparkSession, name: str = "nacimientos_dwh") -> str:
 
 
 class LoadCheckFailed(RuntimeError):
-    """An error-severity load check failed; nothing was written."""
+    """An error-severity load check failed; nothing was written.  ``report`` has every check."""
 
-    def __init__(self, report: list[dict]):
-        failed = [r["check_name"] for r in report if r["severity"] == "error" and not r["passed"]]
+    def __init__(self, rows: list[dict], report: DataFrame):
+        failed = [r["check_name"] for r in rows if r["severity"] == "error" and not r["passed"]]
         super().__init__(f"load checks failed: {failed}; nothing was written")
         self.report = report
 
@@ -311,13 +311,12 @@ def run_load(
     target: str,
     *,
     expected_states: int = cat.EXPECTED_STATES,
-    raise_on_failure: bool = False,
 ) -> DataFrame:
     """The whole load: conform, build, check, then write only if checks pass.
 
     Returns the check report.  Checks run on the built fact before any
-    write; a failed error check leaves ``target`` untouched (and raises
-    ``LoadCheckFailed`` when ``raise_on_failure``).  A failed warning only
+    write; a failed error check leaves ``target`` untouched and raises
+    ``LoadCheckFailed``, which carries the report.  A failed warning only
     reports.  Re-running on the same input rewrites identical tables.
     """
     conformed = conform_feed(spread(raw))
@@ -326,9 +325,7 @@ def run_load(
     report_rows = [r.asDict() for r in check_report(fact, load_check_list(expected_states)).collect()]
     report = spark.createDataFrame(report_rows, "check_name string, observed bigint, severity string, passed boolean")
     if any(r["severity"] == "error" and not r["passed"] for r in report_rows):
-        if raise_on_failure:
-            raise LoadCheckFailed(report_rows)
-        return report
+        raise LoadCheckFailed(report_rows, report)
     star = built.star
     write_dimension(star.dim_fecha, posixpath.join(target, "dim_fecha"))
     write_dimension(star.dim_estado, posixpath.join(target, "dim_estado"))
@@ -407,13 +404,16 @@ def fact_build_full_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the feed in ``folder`` into the session's warehouse; return the check report."""
-    return run_load(
-        spark,
-        read_feed(spark, folder),
-        read_table(spark, folder, "state_catalog"),
-        default_target(spark),
-    )
+    """Load the feed in ``folder`` into the session's warehouse; return the check report, also of a failed load."""
+    try:
+        return run_load(
+            spark,
+            read_feed(spark, folder),
+            read_table(spark, folder, "state_catalog"),
+            default_target(spark),
+        )
+    except LoadCheckFailed as failed:
+        return failed.report
 
 
 # ------------------------------------------------------------------ DuckDB statements
@@ -591,20 +591,63 @@ def register_warehouse(spark: SparkSession, target: str, database: str = "nacimi
     """Register the star tables stored under ``target`` in the session catalog.
 
     Creates ``database`` if needed and one external Parquet table per
-    stored table (the fact keeps its year partitions, which are then
-    discovered).  Tables already registered are left as they are.
+    stored table.  A table registered before from the same folder is
+    refreshed: it gets the partitions that the fact has now.  One of that
+    name from another folder belongs to someone else and raises
+    ``ValueError`` before anything is registered; other tables are left alone.
     Returns the database's table list.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    known = {name for name in STAR_TABLES if spark.catalog.tableExists(f"{database}.{name}")}
+    for name in known:
+        if not _stored_at(spark, f"{database}.{name}", posixpath.join(target, name)):
+            raise ValueError(f"{database}.{name} is registered from another folder than {target}")
     for name in STAR_TABLES:
-        path = posixpath.join(target, name)
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-            if name == "fact_nacimientos":
-                spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
+        if name not in known:
+            spark.catalog.createTable(f"{database}.{name}", path=posixpath.join(target, name), source="parquet")
+        if name == "fact_nacimientos":
+            spark.sql(f"MSCK REPAIR TABLE {database}.{name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(f"{database}.{name}")
     return list_tables(spark, database)
 
 
+def _stored_at(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether the catalog's ``table`` is the one in the folder ``path``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    path_of = lambda text: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(text).toUri().getPath()
+    return path_of(described["data_type"]) == path_of(path)
+
+
+def describe_tables(spark: SparkSession, database: str) -> DataFrame:
+    """Columns, rows and births of the star's tables in ``database``, asked in SQL by table name."""
+    parts = []
+    for name in STAR_TABLES:
+        columns = ", ".join(f"'{c}'" for c in sorted(spark.table(f"{database}.{name}").columns))
+        births = "sum(total_nacimientos)" if name == "fact_nacimientos" else "cast(null as bigint)"
+        parts.append(f"SELECT '{name}' AS table_name, array({columns}) AS columnas, count(*) AS filas, {births} AS nacimientos FROM {database}.{name}")
+    return spark.sql(" UNION ALL ".join(parts))
+
+
+def load_and_register(spark: SparkSession, raw: DataFrame, catalog: DataFrame, database: str) -> DataFrame:
+    """Load a feed into the folder of ``database``, register its tables there and describe them.
+
+    If an error check fails, nothing is written or registered and no rows come back.
+    """
+    target = default_target(spark, database)
+    try:
+        run_load(spark, raw, catalog, target)
+    except LoadCheckFailed:
+        return spark.createDataFrame([], "table_name string, columnas array<string>, filas bigint, nacimientos bigint")
+    register_warehouse(spark, target, database)
+    return describe_tables(spark, database)
+
+
+def warehouse_register_tables(spark: SparkSession, folder: str, database: str = "nacimientos_revisado") -> DataFrame:
+    """Load ``folder``'s revised feed and register the star in the catalog database ``database``."""
+    feed = read_table(spark, folder, "birth_feed_revised")
+    return load_and_register(spark, feed, read_table(spark, folder, "state_catalog"), database)
+
+
 def list_tables(spark: SparkSession, database: str = "nacimientos_dwh") -> DataFrame:
     """The tables registered in ``database``.
 
@@ -651,3 +694,20 @@ SELECT s.anio, s.region, s.nombre_estado, CAST(s.nacimientos AS BIGINT) AS nacim
             ELSE CAST(s.nacimientos AS DOUBLE) * 100 / CAST(r.region_total AS DOUBLE) END AS pct_region
 FROM by_state s JOIN by_region r ON r.anio = s.anio AND r.region = s.region
 """
+
+# What the registered tables hold: the builds over the revised feed, unless an error check fails.
+_REVISED_FACT_SQL = FACT_BUILD_SQL.replace("birth_feed", "birth_feed_revised")
+WAREHOUSE_REGISTER_TABLES_SQL = f"""
+WITH f AS ({_REVISED_FACT_SQL}),
+t AS (
+""" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, {sorted(part.split()[0] for part in TABLE_SCHEMAS[name].split(', '))} AS columnas,
+       (SELECT COUNT(*) FROM ({sql.replace('birth_feed', 'birth_feed_revised')})) AS filas, CAST(NULL AS BIGINT) AS nacimientos"""
+    for name, sql in [("dim_fecha", DIM_YEAR_BUILD_SQL), ("dim_estado", DIM_STATE_BUILD_SQL),
+                      ("dim_madre", DIM_MOTHER_BUILD_SQL), ("dim_tipo_parto", DIM_DELIVERY_BUILD_SQL)]
+) + f"""
+  UNION ALL SELECT 'fact_nacimientos', {sorted(part.split()[0] for part in FACT_SCHEMA.split(', '))}, COUNT(*), CAST(SUM(total_nacimientos) AS BIGINT) FROM f
+)
+SELECT * FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM f WHERE total_nacimientos < 0 OR fecha_key IS NULL OR estado_key IS NULL OR madre_key IS NULL OR tipo_parto_key IS NULL)
+"""

@@ -58,6 +58,7 @@ ALLOC_TOTALS_SCHEMA = "total_id bigint, nombre_estado string, anio int, total bi
 
 TABLE_SCHEMAS = {
     "birth_feed": FEED_SCHEMA,
+    "birth_feed_revised": FEED_SCHEMA,
     "feed_batches": BATCHES_SCHEMA,
     "state_catalog": STATE_CATALOG_SCHEMA,
     "dim_fecha": DIM_FECHA_SCHEMA,

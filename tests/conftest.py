@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "birth_feed", "feed_batches", "state_catalog", "dim_fecha", "dim_estado", "dim_madre",
+    "birth_feed", "birth_feed_revised", "feed_batches", "state_catalog", "dim_fecha", "dim_estado", "dim_madre",
     "dim_tipo_parto", "fact_nacimientos", "alloc_weights", "alloc_totals",
 ]
 

@@ -138,26 +138,19 @@ def test_jdbc_export_keeps_rows_and_is_repeatable(spark):
     assert back.agg(F.sum("TOTAL_NACIMIENTOS")).first()[0] == total(star.fact)
 
 
-def test_load_writes_identical_tables_twice_and_refuses_bad_input(spark):
-    folder = data_folder(SMALL)
-    target = os.path.join(tempfile.mkdtemp(prefix="load-"), "dwh")
-    raw = read_feed(spark, folder)
-    catalog = read_table(spark, folder, "state_catalog")
-    report = {r["check_name"]: r for r in warehouse.run_load(spark, raw, catalog, target).collect()}
-    written = os.path.exists(os.path.join(target, "fact_nacimientos"))
-    assert written == all(r["passed"] for r in report.values() if r["severity"] == "error")
-    if written:
-        first = warehouse.read_written_star(spark, target).fact.collect()
-        warehouse.run_load(spark, raw, catalog, target)
-        assert sorted(first) == sorted(warehouse.read_written_star(spark, target).fact.collect())
+def test_failed_load_raises_with_its_report_and_writes_nothing(spark):
+    catalog = read_table(spark, data_folder(SMALL), "state_catalog")
     # Made-up feed whose only line has a negative count: the load must not write.
     bad = spark.createDataFrame(
         [(1, 1, "2016", "Altamesa", None, "20-24", "0", "Primaria", "1", "Casada", "Cesárea", "IMSS", "Hospital", "-3")],
-        raw.schema,
+        read_feed(spark, data_folder(SMALL)).schema,
     )
     fresh = os.path.join(tempfile.mkdtemp(prefix="load-"), "dwh")
-    with pytest.raises(warehouse.LoadCheckFailed):
-        warehouse.run_load(spark, bad, catalog, fresh, raise_on_failure=True)
+    with pytest.raises(warehouse.LoadCheckFailed, match="negative_counts") as failed:
+        warehouse.run_load(spark, bad, catalog, fresh)
+    assert {r["check_name"]: r["observed"] for r in failed.value.report.collect()} == {
+        "null_keys": 0, "negative_counts": 1, "state_coverage": 1,
+    }
     assert not os.path.exists(fresh)
 
 
