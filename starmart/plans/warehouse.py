@@ -231,15 +231,18 @@ def build_star(conformed: DataFrame, catalog: DataFrame, delivery_grain: str = "
     else:
         grain = cut_lineage(reduce_to_grain(conformed))
         deliveries = grain
-    dim_fecha = build_dim_fecha(grain)
+    return BuiltStar(star=star_of_cells(grain, deliveries, catalog, delivery_grain), rejects=rejected(conformed))
+
+
+def star_of_cells(grain: DataFrame, deliveries: DataFrame, catalog: DataFrame, delivery_grain: str = "type") -> Star:
+    """The star of a feed already reduced to cells; ``deliveries`` has its delivery triples, repeated or not."""
     # Key numbering checkpoints its own input, so the dimensions are stable.
     dim_estado = build_dim_estado(grain, catalog)
     dim_madre = build_dim_madre(grain)
     dim_tipo_parto = build_dim_tipo_parto(deliveries)
     fact = build_fact(grain, dim_estado, dim_madre, dim_tipo_parto, delivery_grain)
-    star = Star(fact=fact, dim_fecha=dim_fecha, dim_estado=dim_estado, dim_madre=dim_madre,
+    return Star(fact=fact, dim_fecha=build_dim_fecha(grain), dim_estado=dim_estado, dim_madre=dim_madre,
                 dim_tipo_parto=dim_tipo_parto)
-    return BuiltStar(star=star, rejects=rejected(conformed))
 
 
 # ------------------------------------------------------------------ checks
