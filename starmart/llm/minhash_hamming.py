@@ -34,6 +34,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MOST_DIFFERENT = 26
 # Times that texts are compared with one leader a place before the rest is compared in full.
 LEADER_ROUNDS = 2
+# Shingles of compared texts that a task holds (16 MB).
+HELD_SHINGLES = 2_000_000
 # Shingles hashed at a time, which bounds the work space of long texts.
 PIECE = 4096
 MULTIPLIERS = np.random.default_rng(12).integers(0, 1 << 63, SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,6 +75,32 @@ def _chunk_keys() -> Column:
     return F.array(*[F.xxhash64(F.lit(start + left_out), *symbols(start, left_out)) for start, left_out in places])
 
 
+class _Sets(dict):
+    """Shingle sets by document, for texts that are compared with many others."""
+
+    def __init__(self, n: int):
+        super().__init__()
+        self.n, self.hashes, self.held = n, WordHashes(), 0
+
+    def of(self, doc_id: int, text: pa.StringScalar) -> np.ndarray:
+        found = self.get(doc_id)
+        if found is None:
+            found = gram_set(text.as_py(), self.n, self.hashes)
+            if self.held + len(found) > HELD_SHINGLES:
+                self.clear()
+                self.held = 0
+            self[doc_id] = found
+            self.held += len(found)
+        return found
+
+
+def _shared(one: np.ndarray, other: np.ndarray) -> int:
+    """Number of values in both of two ascending arrays."""
+    at = np.searchsorted(one, other)
+    at[at == len(one)] = 0
+    return int(np.count_nonzero(one[at] == other))
+
+
 def _confirmed(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) with near signatures whose full sets are alike enough."""
     of = lambda end: signatures.select(F.col("doc_id").alias(end), F.col("signature").alias(f"of_{end}"))
@@ -82,15 +110,13 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, n: int,
     text = lambda end: needed.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, last, own = WordHashes(), None, None
+        sets = _Sets(n)
         for part in slices(batches):
             linked = []
-            for a, text_a, text_b in zip(part["a"].to_pylist(), part["text_a"], part["text_b"], strict=True):
-                if a != last:  # rows come sorted by a
-                    last, own = a, gram_set(text_a.as_py(), n, hashes)
-                other = gram_set(text_b.as_py(), n, hashes)
-                both = len(own) + len(other) - len(np.union1d(own, other))
-                linked.append(100 * both >= percent * (len(own) + len(other) - both))
+            for a, b, text_a, text_b in zip(part["a"].to_pylist(), part["b"].to_pylist(), part["text_a"], part["text_b"], strict=True):
+                one, other = sets.of(a, text_a), sets.of(b, text_b)
+                both = _shared(one, other)
+                linked.append(100 * both >= percent * (len(one) + len(other) - both))
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return cut_lineage(near.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
