@@ -6,7 +6,10 @@ State kept under the warehouse folder:
   so a run that stops early is simply repeated);
 * ``applied_lines``: the conformed lines of applied files, partitioned by
   year; read back with ``distinct`` so a repeated append is harmless;
-* the four dimensions and the fact (partitioned by ``fecha_key``).
+* the four dimensions and the fact (partitioned by ``fecha_key``);
+* ``contradicted_profiles``: keys of stored mother profiles whose teen flag
+  later lines contradict, so that no profile is ever stored twice;
+* ``run_journal``: what each named run added to each year.
 
 A run takes the next manifest files in arrival order, appends their lines,
 adds new dimension members with keys above the current maximum (existing
@@ -18,6 +21,7 @@ registrations included.  Only touched partitions are overwritten
 
 from __future__ import annotations
 
+import hashlib
 import math
 import posixpath
 
@@ -61,6 +65,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+JOURNAL_SCHEMA = (
+    "corrida int, anio int, archivos bigint, lineas bigint, nacimientos_antes bigint, nacimientos_despues bigint"
+)
+
+
 class IncrementalWarehouse:
     """A births warehouse folder that is loaded file by file."""
 
@@ -91,10 +100,17 @@ class IncrementalWarehouse:
         }
 
     def _mothers(self) -> DataFrame:
-        """Mother profiles; one appended again with the flag false has that flag."""
+        """Mother profiles; the teen flag of contradicted ones is false."""
         stored = _read_or_empty(self.spark, self.path("dim_madre"), DIM_MADRE_SCHEMA)
-        others = [c for c in stored.columns if c != "is_adolescente"]
-        return stored.groupBy(*others).agg(F.bool_and("is_adolescente").alias("is_adolescente")).select(*stored.columns)
+        contradicted = _read_or_empty(self.spark, self.path("contradicted_profiles"), "madre_key int").distinct()
+        flag = F.col("is_adolescente") & F.col("contradicted").isNull()
+        marked = stored.join(contradicted.withColumn("contradicted", F.lit(True)), "madre_key", "left")
+        return marked.withColumn("is_adolescente", flag).select(*stored.columns)
+
+    def journal(self) -> DataFrame:
+        """Per run and year: files and lines added, and the year's births before and after."""
+        stored = _read_or_empty(self.spark, self.path("run_journal"), JOURNAL_SCHEMA)
+        return stored.select(*[c.split()[0] for c in JOURNAL_SCHEMA.split(", ")])
 
     def fact(self) -> DataFrame:
         path = self.path("fact_nacimientos")
@@ -107,8 +123,11 @@ class IncrementalWarehouse:
         order = Window.orderBy("recibido_en", "lote_id")  # one row per file: a manifest-sized window
         return pending.select("lote_id", F.row_number().over(order).alias("_orden"))
 
-    def apply(self, raw: DataFrame, batches: DataFrame, catalog: DataFrame, max_files: int | None = None) -> int:
-        """Apply the next ``max_files`` files (all pending when None); return how many."""
+    def apply(self, raw: DataFrame, batches: DataFrame, catalog: DataFrame, max_files: int | None = None, run: int | None = None) -> int:
+        """Apply the next ``max_files`` files (all pending when None); return how many.
+
+        With ``run``, a number of its own, the run is entered in the journal.
+        """
         pending = self.pending_files(batches)
         if max_files is not None:
             pending = pending.where(F.col("_orden") <= max_files)
@@ -121,7 +140,11 @@ class IncrementalWarehouse:
 
         dims = self._extend_dimensions(new_lines, catalog)
         touched = accepted(new_lines).select(F.col("anio").alias("fecha_key")).distinct()
-        self._rebuild_years(touched, dims)
+        files = run_files.withColumn("is_new", F.lit(True)).unionByName(self.applied_files().withColumn("is_new", F.lit(False)))
+        lines = self._lines_of_years(touched, files)
+        self._rebuild_years(lines, dims)
+        if run is not None:
+            self._record(run, lines)
         run_files.write.mode("append").parquet(self.path("applied_files"))
         return n_files
 
@@ -143,12 +166,11 @@ class IncrementalWarehouse:
         added = profiles.join(current["dim_madre"].select(*MOTHER_NATURAL_KEY), MOTHER_NATURAL_KEY, "left_anti")
         contradicted = current["dim_madre"].where("is_adolescente").join(
             profiles.where("not is_adolescente").select(*MOTHER_NATURAL_KEY), MOTHER_NATURAL_KEY, "left_semi"
-        ).withColumn("is_adolescente", F.lit(False))
+        ).select("madre_key")
         madres = (
             _append_keys(added, MOTHER_NATURAL_KEY, "madre_key", current["dim_madre"])
             .withColumn("edad_madre", F.lit(None).cast("int"))
             .select(*[c.split()[0] for c in DIM_MADRE_SCHEMA.split(", ")])
-            .unionByName(contradicted)
         )
         triples = new_lines.select(*DELIVERY_NATURAL_KEY).distinct().join(
             current["dim_tipo_parto"].select(*DELIVERY_NATURAL_KEY), DELIVERY_NATURAL_KEY, "left_anti"
@@ -156,14 +178,40 @@ class IncrementalWarehouse:
         partos = _append_keys(triples, DELIVERY_NATURAL_KEY, "tipo_parto_key", current["dim_tipo_parto"]).select(
             *[c.split()[0] for c in DIM_TIPO_PARTO_SCHEMA.split(", ")]
         )
-        for name, df in [("dim_fecha", fechas), ("dim_estado", estados), ("dim_madre", madres), ("dim_tipo_parto", partos)]:
+        added_rows = {
+            "dim_fecha": fechas, "dim_estado": estados, "dim_madre": madres, "dim_tipo_parto": partos,
+            "contradicted_profiles": contradicted,
+        }
+        for name, df in added_rows.items():
             df.coalesce(1).write.mode("append").parquet(self.path(name))
         return self.dims()
 
-    def _rebuild_years(self, touched: DataFrame, dims: dict[str, DataFrame]) -> None:
-        lines = accepted(self.applied_lines()).join(
-            small_side(touched.withColumnRenamed("fecha_key", "anio")), "anio", "left_semi"
+    def _lines_of_years(self, touched: DataFrame, files: DataFrame) -> DataFrame:
+        """Lines of the touched years that belong to ``files``, whose ``is_new`` they carry.
+
+        A run that stopped may have left lines of files that this one does not apply.
+        """
+        years = touched.withColumnRenamed("fecha_key", "anio")
+        return accepted(self.applied_lines()).join(small_side(years), "anio", "left_semi").join(small_side(files), "lote_id")
+
+    def _record(self, run: int, lines: DataFrame) -> None:
+        """Enter a run in the journal, in place of what an earlier try of it entered.
+
+        Births before the run are summed from its years' earlier lines, not
+        read from the fact, which such a try may have rebuilt already.
+        """
+        new = F.col("is_new")
+        years = lines.groupBy("anio").agg(
+            F.count_distinct(F.when(new, F.col("lote_id"))).alias("archivos"), F.count_if(new).alias("lineas"),
+            F.coalesce(F.sum(F.when(~new, F.col("total_nacimientos"))), F.lit(0)).alias("nacimientos_antes"),
+        )
+        after = self.fact().groupBy(F.col("fecha_key").alias("anio")).agg(F.sum("total_nacimientos").alias("nacimientos_despues"))
+        (
+            years.join(after, "anio").withColumn("corrida", F.lit(run)).coalesce(1)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("corrida").parquet(self.path("run_journal"))
         )
+
+    def _rebuild_years(self, lines: DataFrame, dims: dict[str, DataFrame]) -> None:
         keyed = resolve_keys(lines, dims["dim_estado"], dims["dim_madre"], dims["dim_tipo_parto"])
         summed = keyed.groupBy(*FACT_KEYS).agg(F.sum("total_nacimientos").alias("total_nacimientos"))
         base = _max_key(self.fact(), "nacimiento_id")
@@ -208,16 +256,19 @@ def _max_key(df: DataFrame, key: str) -> int:
 
 
 
+def _warehouse_for(spark: SparkSession, folder: str, name: str) -> IncrementalWarehouse:
+    """The session's warehouse ``name`` for feeds of ``folder``; calling again finds its state."""
+    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+    return IncrementalWarehouse(spark, posixpath.join(default_target(spark, name), tag))
+
+
 def incremental_year_load(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Apply ``folder``'s manifest files in ``runs`` separate runs; return births by natural key.
 
     The warehouse folder is named after the source folder, so calling
     again resumes (or, when everything is applied, just reports).
     """
-    import hashlib
-
-    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    wh = IncrementalWarehouse(spark, posixpath.join(default_target(spark, "nacimientos_incremental"), tag))
+    wh = _warehouse_for(spark, folder, "nacimientos_incremental")
     raw = read_feed(spark, folder)
     batches = read_table(spark, folder, "feed_batches")
     catalog = read_table(spark, folder, "state_catalog")
@@ -227,6 +278,34 @@ def incremental_year_load(spark: SparkSession, folder: str, runs: int = 3) -> Da
     return wh.births_by_natural_key()
 
 
+def apply_by_arrival_year(wh: IncrementalWarehouse, raw: DataFrame, batches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Apply all files in one run per calendar year (UTC) they arrived in, oldest first; return the journal.
+
+    A year whose files are all applied is skipped, so a stopped load goes on where it was.
+    """
+    arrival = F.year(F.to_utc_timestamp("recibido_en", F.current_timezone()))
+    dated = batches.withColumn("arrival", arrival)
+    for row in dated.select("arrival").distinct().orderBy("arrival").collect():  # one row per calendar year
+        wh.apply(raw, dated.where(F.col("arrival") == row["arrival"]), catalog, run=row["arrival"])
+    return wh.journal()
+
+
+def fact_year_rebuild_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ``folder``'s files by year of arrival; return what each run changed in each year of the fact."""
+    wh = _warehouse_for(spark, folder, "nacimientos_por_llegada")
+    raw, batches = read_feed(spark, folder), read_table(spark, folder, "feed_batches")
+    return apply_by_arrival_year(wh, raw, batches, read_table(spark, folder, "state_catalog"))
+
+
+FACT_YEAR_REBUILD_AUDIT_SQL = f"""
+WITH c AS ({FEED_CONFORM_SQL}),
+a AS (SELECT CAST(year(recibido_en) AS INTEGER) AS corrida, anio, COUNT(DISTINCT c.lote_id) AS archivos, COUNT(*) AS lineas, SUM(total_nacimientos) AS n
+      FROM c JOIN feed_batches b ON b.lote_id = c.lote_id
+      WHERE anio IS NOT NULL AND estado IS NOT NULL AND estado <> '' GROUP BY ALL),
+s AS (SELECT *, SUM(n) OVER (PARTITION BY anio ORDER BY corrida) AS despues FROM a)
+SELECT corrida, anio, archivos, lineas, CAST(despues - n AS BIGINT) AS nacimientos_antes, CAST(despues AS BIGINT) AS nacimientos_despues FROM s
+"""
+
 # Expected result: fact_build over the lines of manifest files, keyed by natural values.
 INCREMENTAL_YEAR_LOAD_SQL = """
 WITH c AS (""" + FEED_CONFORM_SQL + """)
