@@ -273,7 +273,9 @@ def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "d
     sketches = cut_lineage(_sketch(docs, n, percent))
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     equal = cut_lineage(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")))
-    firsts = filled.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    # Copies are few unless the texts repeat much; while they are, the keys stay where they are.
+    copies = filled.select("doc_id", "set_a", "set_b").join(equal, ["set_a", "set_b"]).where("doc_id <> first_id").drop("first_id")
+    firsts = filled.join(cut_lineage(copies), ["doc_id", "set_a", "set_b"], "left_anti")
     postings = firsts.select("doc_id", F.explode("keys").alias("key"))
     least = F.expr("min(doc_id) over (partition by key)")
     clusters = connected_components(postings.select(F.col("doc_id").alias("a"), least.alias("b")).where("a <> b"))
