@@ -11,7 +11,7 @@ pair meets nowhere is below two in a million.
 
 Texts that meet are first compared with a leader of each meeting place, twice.
 That connects nearly all of a large group of near copies with a few comparisons a text.
-Only texts left outside the largest group of a place are compared with all others there.
+Places where texts of several groups remain are then compared in full, in blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import connected_components, named, read_table, whole_text
-from starmart.llm.ngram_join import WordHashes, gram_set, rows_of, slices
+from starmart.llm.ngram_join import CALL_ROWS, WordHashes, compare_clusters, gram_set, rows_of, size_blocks, slices
 from starmart.session import cut_lineage
 
 CHUNKS, CHUNK_SYMBOLS = 10, 5
@@ -148,10 +148,12 @@ def _links(signatures: DataFrame, docs: DataFrame, n: int, percent: int) -> Data
     sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
     largest = F.max(F.struct("n", "group")).alias("most")
     mixed = cut_lineage(sizes.groupBy("key").agg(largest, F.count("*").alias("groups")).where("groups > 1").select("key", F.col("most.group").alias("largest")))
-    rest = cut_lineage(grouped.join(mixed, "key"))
-    outside = rest.where("`group` <> largest").select("key", F.col("doc_id").alias("outsider"), F.col("group").alias("other"))
-    pairs = outside.join(rest, "key").where("other <> `group`").select(*_ordered("outsider", "doc_id")).distinct()
-    return links.union(_confirmed(pairs, signatures, docs, n, percent))
+    # Texts of these places are gathered and compared block by block, so that no row stands for a pair.
+    clusters = connected_components(grouped.join(mixed, "key").select(F.col("doc_id").alias("a"), F.col("largest").alias("b")))
+    clusters = cut_lineage(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
+    blocks = size_blocks(signatures.select("doc_id", "n_shingles").join(clusters, "doc_id"), percent)
+    members = rows_of(docs, clusters).join(clusters, "doc_id")
+    return links.union(compare_clusters(members, blocks, clusters.count() // CALL_ROWS + 1, n, percent))
 
 
 def _ordered(one: str, other: str) -> list[Column]:
@@ -172,9 +174,9 @@ def group_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: st
     docs = docs.select(named(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     sketches = cut_lineage(_sketch(docs, n))
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    firsts = F.min(F.struct("doc_id", "signature")).alias("first")
+    firsts = F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")
     equal = cut_lineage(filled.groupBy("set_a", "set_b").agg(firsts).select("set_a", "set_b", "first.*"))
-    linked = connected_components(_links(equal.select("doc_id", "signature"), docs, n, percent))
+    linked = connected_components(_links(equal.select("doc_id", "n_shingles", "signature"), docs, n, percent))
     groups = equal.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("group")
     )

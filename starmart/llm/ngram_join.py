@@ -180,7 +180,7 @@ def _size_class(size: Column, percent: int) -> Column:
     return F.floor(F.log(size) / math.log(100.01 / percent))
 
 
-def _blocks(sizes: DataFrame, percent: int) -> DataFrame:
+def size_blocks(sizes: DataFrame, percent: int) -> DataFrame:
     """The size classes of large clusters, each with its number of blocks and those of the classes below and above.
 
     ``sizes`` has the cluster and n_shingles of every text to compare.
@@ -196,7 +196,7 @@ def _blocks(sizes: DataFrame, percent: int) -> DataFrame:
     return cut_lineage(counted.where(F.col("total") > BLOCK).drop("total"))
 
 
-def _compare(members: DataFrame, blocks: DataFrame, calls: int, n: int, percent: int) -> DataFrame:
+def compare_clusters(members: DataFrame, blocks: DataFrame, calls: int, n: int, percent: int) -> DataFrame:
     """Links between the texts of each cluster; ``members`` has doc_id, cluster and text."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,9 +280,9 @@ def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "d
     least = F.expr("min(doc_id) over (partition by key)")
     clusters = connected_components(postings.select(F.col("doc_id").alias("a"), least.alias("b")).where("a <> b"))
     clusters = cut_lineage(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
-    blocks = _blocks(filled.select("doc_id", "n_shingles").join(clusters, "doc_id"), percent)
+    blocks = size_blocks(filled.select("doc_id", "n_shingles").join(clusters, "doc_id"), percent)
     members = rows_of(docs, clusters).join(clusters, "doc_id")
-    links = _compare(members, blocks, clusters.count() // CALL_ROWS + 1, n, percent)
+    links = compare_clusters(members, blocks, clusters.count() // CALL_ROWS + 1, n, percent)
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     groups = equal.join(linked, "first_id", "left").select("set_a", "set_b", F.coalesce("component", "first_id").alias("group"))
     named_groups = sketches.drop("keys").join(groups, ["set_a", "set_b"], "left")
