@@ -100,7 +100,9 @@ def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source
     measured = cut_lineage(measure_text(docs.withColumnRenamed("quality", "quality_of_input"), text))
     failed = F.col("quality.base_failed")
     bad = rejected_hosts(measured, host, failed)
-    kept = measured.where(~failed).join(bad, named(host).eqNullSafe(bad["host"]), "left_anti").drop("quality")
+    # Renamed, as the documents' own column may be called host as well.
+    listed = bad.select(F.col("host").alias("rejected host"))
+    kept = measured.where(~failed).join(listed, named(host).eqNullSafe(named("rejected host")), "left_anti").drop("quality")
     return kept.withColumnRenamed("quality_of_input", "quality")
 
 
