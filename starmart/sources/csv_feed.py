@@ -1,14 +1,15 @@
 """Reading delivered feed files: a folder of headed UTF-8 CSV files.
 
 Files differ in header spelling, column order and byte-order mark, and
-each line's number inside its file is part of its identity, so the usual
+each record's number inside its file is part of its identity, so the usual
 single-header CSV reader does not fit.  Instead, files are read as text
-lines (split across tasks like any large file), numbered within their file
-by per-segment offsets, and parsed with ``from_csv`` on the JVM.  Quoted
-fields may hold commas and doubled quotes, not line breaks.  Each file's
-header is normalised and resolved against the accepted aliases into a
-small per-file map of column positions, which is broadcast (its size is
-one row per file, checked) and applied to that file's data lines.
+lines (split across tasks like any large file), joined to records where a
+quoted value spans lines, numbered within their file, and parsed with
+``from_csv`` on the JVM.  Values may hold commas, doubled quotes and line
+breaks if they are quoted.  Each file's header is normalised and resolved
+against the accepted aliases into a small per-file map of column positions,
+which is broadcast (its size is one row per file, checked) and applied to
+that file's records.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from starmart.operators.keys import small_side
 from starmart.session import cut_lineage
 from starmart.sources.tables import FEED_TEXT_COLUMNS
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true", "lineSep": "\n"}
 
 
 def normalize_header(c: Column) -> Column:
@@ -32,9 +33,9 @@ def normalize_header(c: Column) -> Column:
     return F.translate(F.regexp_replace(F.lower(strip_ws(c)), " ", "_"), "áéíóúñ", "aeioun")
 
 
-def _fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of a line."""
-    parsed = F.from_csv(line, ", ".join(f"c{i} STRING" for i in range(width)), _CSV_OPTIONS)
+def _fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a record."""
+    parsed = F.from_csv(record, ", ".join(f"c{i} STRING" for i in range(width)), _CSV_OPTIONS)
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
@@ -47,54 +48,84 @@ def _alias_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "columna string, alias string, prioridad int")
 
 
-def numbered_lines(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
-    """Non-empty text lines of every file with their 0-based line number in the file.
+def numbered_records(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
+    """Every file's records: ``_file``, ``_pos`` (0 for the header) and ``_line``, the record's text.
 
-    Files are read line by line, so a large file splits over many tasks.
-    Each row's position inside its task (``monotonically_increasing_id``)
-    is staged first, so a recomputation cannot renumber it; a table with
-    one row per (file, task) segment then gives each segment the number of
-    lines of the same file in earlier segments.  The byte-order mark is
-    removed from each file's first line.
+    A line with an odd number of quotes opens or closes a quoted value that
+    spans lines.  Files are read in splits, so each split's quotes are counted
+    first: a running sum over a file's splits (one row each) tells whether a
+    split starts inside a quoted value.  Splits without such values or blank
+    lines, usually nearly all, are numbered by position and aren't shuffled.
+    The lines of the others are numbered in order, one split to a window.
+
+    Lines end with LF or CR LF.  Blank lines between records don't count; within
+    quotes they belong to the value.  A byte-order mark before the header is
+    removed.  A file whose last quoted value never ends raises ``ValueError``.
     """
-    raw = spark.read.option("pathGlobFilter", file_glob).text(folder).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("_line"),
+    split = ["_file", "_block"]
+    quotes = F.char_length("_line") - F.char_length(F.replace("_line", F.lit('"'), F.lit("")))
+    # Staged first, so that a recomputation can't renumber the lines.
+    lines = cut_lineage(
+        spark.read.option("pathGlobFilter", file_glob).option("lineSep", "\n").text(folder).select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("_line"),
+        ).withColumns({"_odd": quotes % 2, "_blank": F.regexp_like("_line", F.lit(r"^\uFEFF?\r?\z"))})
     )
-    staged = cut_lineage(raw)
-    segments = staged.groupBy("_file", "_part").agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    earlier_splits = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = cut_lineage(
+        lines.groupBy(split)
+        .agg(F.min("_id").alias("_first"), F.count("*").alias("_n"), F.sum("_odd").alias("_quotes"), F.max("_blank").alias("_blanks"))
+        .withColumn("_open", F.coalesce(F.sum("_quotes").over(earlier_splits), F.lit(0)) % 2)
+        .withColumn("_plain", (F.col("_open") == 0) & (F.col("_quotes") == 0) & ~F.col("_blanks"))
     )
-    # One window partition per file, over its segments (one per input split).
-    earlier = F.sum("_n").over(
-        Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    _check_quotes(splits)
+
+    # Records that start up to each line, counted within its split.
+    placed = lines.join(small_side(splits.select(*split, "_first", "_open", "_plain")), split)
+    plain = placed.where("_plain").select(*split, "_id", "_line", (F.col("_id") - F.col("_first") + 1).alias("_nth"), F.lit(False).alias("_long"))
+    up_to_here = Window.partitionBy(split).orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = (F.col("_open") + F.sum("_odd").over(up_to_here) - F.col("_odd")) % 2 == 1
+    mixed = cut_lineage(
+        placed.where("not _plain").withColumn("_inside", inside).where("_inside or not _blank")
+        .withColumn("_nth", F.sum((~F.col("_inside")).cast("long")).over(up_to_here))
+        .select(*split, "_id", "_line", "_nth", (F.col("_inside") | (F.col("_odd") == 1)).alias("_long"))
     )
-    offsets = segments.select("_file", "_part", "_first", F.coalesce(earlier, F.lit(0)).alias("_before"))
-    numbered = staged.join(small_side(offsets), ["_file", "_part"]).select(
-        "_file",
-        (F.col("_before") + F.col("_id") - F.col("_first")).cast("long").alias("_pos"),
-        "_line",
+    started = splits.join(mixed.groupBy(split).agg(F.max("_nth").alias("_started")), split, "left").select(
+        *split, F.when(F.col("_plain"), F.col("_n")).otherwise(F.coalesce("_started", F.lit(0))).alias("_started")
     )
-    no_bom = F.when(F.col("_pos") == 0, F.regexp_replace("_line", r"^\uFEFF", "")).otherwise(F.col("_line"))
-    return numbered.select("_file", "_pos", no_bom.alias("_line")).where(F.col("_line") != "")
+    before = started.select(*split, F.coalesce(F.sum("_started").over(earlier_splits), F.lit(0)).alias("_before"))
+    numbered = plain.union(mixed).join(small_side(before), split).withColumn("_pos", F.col("_before") + F.col("_nth") - 1)
+
+    parts = F.sort_array(F.collect_list(F.struct("_block", "_id", "_line")))
+    joined = numbered.where("_long").groupBy("_file", "_pos").agg(F.array_join(F.transform(parts, lambda p: p["_line"]), "\n").alias("_line"))
+    records = numbered.where("not _long").select("_file", "_pos", "_line").union(joined)
+    whole = F.regexp_replace("_line", r"\r\z", "")
+    return records.select("_file", "_pos", F.when(F.col("_pos") == 0, F.regexp_replace(whole, r"^\uFEFF", "")).otherwise(whole).alias("_line"))
+
+
+def _check_quotes(splits: DataFrame) -> None:
+    """Raise when a file ends inside a quoted value."""
+    bad = splits.groupBy("_file").agg((F.sum("_quotes") % 2).alias("_open")).where("_open = 1").orderBy("_file").limit(5).collect()
+    if bad:
+        raise ValueError(f"files with a quoted value that never ends: {[posixpath.basename(r['_file']) for r in bad]}")
 
 
 def read_feed_csv(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
     """Raw feed lines (all text) from a folder of delivered CSV files.
 
-    ``lote_id`` is the number in the file name, ``fila`` the data line
-    number (1 for the line after the header).  Optional columns that a
+    ``lote_id`` is the number in the file name, ``fila`` the number of the
+    record after the header, from 1.  Optional columns that a
     file lacks read as NULL; a file missing a required column raises
     ``ValueError`` naming the accepted aliases and the columns it has.
     Empty values and the usual missing-value tokens read as NULL.
     """
-    lines = numbered_lines(spark, folder, file_glob)
-    # The widest header line tells how many fields a line can have.
+    records = cut_lineage(numbered_records(spark, folder, file_glob))
+    # The widest header tells how many fields a record can have.
     commas = F.size(F.split("_line", ","))
-    width = lines.where(F.col("_pos") == 0).agg(F.max(commas)).first()[0] or 1
-    headers = lines.where(F.col("_pos") == 0).select(
+    width = records.where(F.col("_pos") == 0).agg(F.max(commas)).first()[0] or 1
+    headers = records.where(F.col("_pos") == 0).select(
         "_file", F.posexplode(_fields(F.col("_line"), width)).alias("_idx", "_name")
     ).where(F.col("_name").isNotNull()).withColumn("alias", normalize_header(F.col("_name")))
     matched = headers.join(F.broadcast(_alias_table(spark)), "alias")
@@ -102,14 +133,14 @@ def read_feed_csv(spark: SparkSession, folder: str, file_glob: str = "*.csv") ->
     resolved = best.groupBy("_file").agg(
         F.map_from_entries(F.collect_list(F.struct("columna", F.col("_best._idx")))).alias("_layout")
     )
-    # Every file with a header line gets a layout, an empty one if nothing matched.
-    header_files = lines.where(F.col("_pos") == 0).select("_file")
+    # Every file with a header gets a layout, an empty one if nothing matched.
+    header_files = records.where(F.col("_pos") == 0).select("_file")
     layout = header_files.join(resolved, "_file", "left").select(
         "_file", F.coalesce("_layout", F.create_map().cast("map<string,int>")).alias("_layout")
     )
     _check_required(headers, layout)
 
-    data = lines.where(F.col("_pos") > 0).select("_file", "_pos", _fields(F.col("_line"), width).alias("_f"))
+    data = records.where(F.col("_pos") > 0).select("_file", "_pos", _fields(F.col("_line"), width).alias("_f"))
     placed = data.join(small_side(layout), "_file")
 
     def value(canonical: str) -> Column:

@@ -11,6 +11,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, NumericType, StructType
 
 # Raw feed lines as received: every value is text except the file id and the
 # line number inside that file.
@@ -78,16 +79,34 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table of a folder with its declared schema.
 
-    The declared schema is applied as a projection with casts over the
-    file's own columns, so narrower stored types (such as a decimal with
-    another scale) are widened instead of rejected.
+    A stored column may be narrower than declared (an int for a bigint, a double
+    for a decimal) and is widened.  A missing column, or one of a type that doesn't
+    fit, raises ``ValueError`` naming the table, the column and both types.
     """
     df = spark.read.parquet(table_path(folder, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
         return df
-    target = spark.createDataFrame([], schema).schema
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
+    stored = {f.name: f.dataType for f in df.schema}
+    declared = StructType.fromDDL(schema)
+    drifted = [
+        f"{f.name} should be {f.dataType.simpleString()}, is {stored[f.name].simpleString() if f.name in stored else 'missing'}"
+        for f in declared if f.name not in stored or not _widens(stored[f.name], f.dataType)
+    ]
+    if drifted:
+        raise ValueError(f"{table_path(folder, name)} differs from its declared columns: {'; '.join(drifted)}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared])
+
+
+def _widens(stored: DataType, declared: DataType) -> bool:
+    """Whether values of the stored type can be read as the declared one."""
+    whole = ["tinyint", "smallint", "int", "bigint"]
+    a, b = stored.simpleString(), declared.simpleString()
+    if b.startswith("decimal"):
+        return isinstance(stored, NumericType)
+    if b == "timestamp":
+        return a in ("timestamp", "timestamp_ntz")
+    return a == b or (a in whole and b in whole and whole.index(a) < whole.index(b))
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:

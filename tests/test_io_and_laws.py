@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
@@ -314,3 +315,42 @@ def test_csv_required_columns_may_follow_many_others(spark):
         fh.write(",".join([f"extra{i}" for i in range(90)] + names) + "\n" + ",".join(["x"] * 90 + [f"v{n}" for n in names]) + "\n")
     row = csv_feed.read_feed_csv(spark, folder).first()
     assert row["total_nacimientos"] == "vtotal_nacimientos" and row["anio"] == "vanio"
+
+
+def test_csv_values_may_span_lines_and_file_splits(spark):
+    """Invented rows: quoted line breaks, blank lines inside and between records, and both line endings."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    places = ["Hogar", 'Casa "azul", piso 2\n\nsin número', "uno\ndos\ntres", "", "fin\n", ' "x" ', "cuatro\r\ncinco", "comas, y más"]
+    header = ["anio", "estado", "edad_madre", "grupo_edad", "is_adolescente", "escolaridad", "nivel_escolar", "estado_civil", "tipo_parto", "lugar_parto", "total_nacimientos"]
+    for name, end in (("3.csv", "\n"), ("4.csv", "\r\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8-sig", newline="") as fh:
+            out = csv.writer(fh, lineterminator=end)
+            out.writerow(header)
+            for i in range(80):
+                out.writerow([2015, "Llano", 20, "", "no", "Primaria", 1, "", "Vaginal", places[i % 8], i])
+                if i % 30 == 7:
+                    fh.write(end)
+    expected = {(lote, i + 1, places[i % 8] or None, str(i)) for lote in (3, 4) for i in range(80)}
+    for size in ("900", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = csv_feed.read_feed_csv(spark, folder).select("lote_id", "fila", "lugar_parto", "total_nacimientos").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert len(rows) == 160
+        assert {tuple(r) for r in rows} == expected
+
+
+def test_csv_quote_that_never_ends_names_the_file(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "5.csv"), "w", encoding="utf-8") as fh:
+        fh.write('anio,estado\n2015,"Llano\n2016,Sierra\n')
+    with pytest.raises(ValueError, match="5.csv"):
+        csv_feed.read_feed_csv(spark, folder)
+
+
+def test_drifted_column_types_are_refused(spark):
+    folder = tempfile.mkdtemp(prefix="drift-")
+    spark.sql("select 1 as fecha_key, '2015' as anio, 'x' as decada").write.parquet(os.path.join(folder, "dim_fecha.parquet"))
+    with pytest.raises(ValueError, match="anio should be int, is string; periodo should be string, is missing"):
+        read_table(spark, folder, "dim_fecha")
