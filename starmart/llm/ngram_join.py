@@ -292,9 +292,19 @@ def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "d
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without the near copies of a document with a smaller id; columns stay as they are."""
+    """The rows of ``docs`` without the near copies of a document with a smaller id; columns stay as they are.
+
+    Of rows with the same id and text one stays.  Rows that share an id but not the text stay or go together, and
+    rows without an id always stay.
+    """
     copies = group_alike(docs, n, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(cut_lineage(copies), "doc_id", "left_anti").select(*[named(c) for c in docs.columns])
+    kept = docs.join(cut_lineage(copies), "doc_id", "left_anti").select(*[named(c) for c in docs.columns])
+    texts = docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text").alias("content")).count()
+    repeated = cut_lineage(texts.where("count > 1").select("doc_id").distinct())
+    if repeated.isEmpty():
+        return kept
+    once = rows_of(kept, repeated).join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*[named(c) for c in docs.columns]).unionByName(once.select(*[named(c) for c in docs.columns]))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

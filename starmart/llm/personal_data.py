@@ -48,6 +48,8 @@ NUMBER_CUE = (
 # A date, perhaps with the hour after it, is no phone number even after such a word.
 DATE = r"^(?:[12][0-9]{3}([.-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([.-])[0-3]?[0-9]\2[12][0-9]{3})(?: [0-9]{1,2})?$"
 BEFORE = 24
+# Matches of one text are handled in blocks of so many.
+BLOCK = 256
 # The telling words are no feature: the trees would learn to reject whatever lacks them.
 FEATURES = ("number", "length", "digits", "upper", "lower", "marks", "plus", "assigned", "quoted", "checksum")
 
@@ -58,21 +60,41 @@ LEAST_PRECISION = 0.98
 LEAST_CONFIRMED = 20
 
 
+def _before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of an array, those before it combined (0 for the first).
+
+    Appending to an array copies it, so this goes by blocks: a text with very many matches takes hardly longer for each.
+    """
+    scan = lambda items: F.aggregate(items, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+    numbers = F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int"))
+    blocks = F.transform(numbers, lambda b: scan(F.slice(values, b * BLOCK + 1, F.lit(BLOCK))))
+
+    def joined(found: Column, before: Column) -> Column:
+        inside = lambda block, b: F.transform(F.slice(block, F.lit(1), F.size(block) - 1), lambda x: combine(F.get(before, b), x))
+        return F.flatten(F.transform(found, inside))
+
+    return let(blocks, lambda found: let(scan(F.transform(found, lambda block: F.element_at(block, -1))), lambda before: joined(found, before)))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``: start and end in characters, the value and the characters before it."""
-    shape = "struct<at:int,out:array<struct<start:int,end:int,value:string,before:string>>>"
 
     def place(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        pairs = F.arrays_zip(found.alias("value"), gaps.alias("gap"))
+
+        def one(pair: Column, at: Column) -> Column:
+            start = at + F.char_length(pair["gap"])
+            return F.struct(
+                start.alias("start"), (start + F.char_length(pair["value"])).alias("end"),
+                pair["value"].alias("value"), F.substring(pair["gap"], -BEFORE, BEFORE).alias("before"),
+            )
 
-        def add(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.char_length(pair["gap"])
-            end = start + F.char_length(pair["value"])
-            one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.substring(pair["gap"], -BEFORE, BEFORE).alias("before"))
-            return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out")).cast(shape)
+        def placed(pairs: Column) -> Column:
+            lengths = F.transform(pairs, lambda p: F.char_length(p["gap"]) + F.char_length(p["value"]))
+            return let(_before_each(lengths, lambda x, y: x + y), lambda at: F.transform(pairs, lambda p, i: one(p, F.get(at, i))))
 
-        pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().alias("out")).cast(shape), add)["out"]
+        return let(pairs, placed)
 
     nothing = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda f: F.when(F.size(f) == 0, nothing).otherwise(place(f)))
@@ -103,12 +125,29 @@ def _features(kind: Column, m: Column) -> list[Column]:
     ]
 
 
-def _overlaps(spans: Column, m: Column) -> Column:
-    return F.exists(spans, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+def _in_blocks(spans: Column) -> Column:
+    """Spans in order of start, in blocks with the range that each covers."""
+
+    def cut(ordered: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(ordered) - 1) / BLOCK).cast("int"))
+        block = lambda part: F.struct(F.get(part, F.lit(0))["start"].alias("start"), F.array_max(part["end"]).alias("end"), part.alias("spans"))
+        return F.when(F.size(ordered) > 0, F.transform(numbers, lambda b: let(F.slice(ordered, b * BLOCK + 1, F.lit(BLOCK)), block)))
+
+    return let(F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))), cut)
 
 
-def _covered(spans: Column, m: Column) -> Column:
-    return F.exists(spans, lambda b: (b["start"] <= m["start"]) & (m["end"] <= b["end"]))
+def _any_span(blocks: Column, m: Column, holds: Callable[[Column, Column], Column]) -> Column:
+    """Whether ``holds`` for a span that overlaps ``m``; only blocks around ``m`` are searched."""
+    near = lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])
+    return F.coalesce(F.exists(blocks, lambda b: near(b) & F.exists(b["spans"], lambda s: near(s) & holds(s, m))), F.lit(False))
+
+
+def _overlaps(blocks: Column, m: Column) -> Column:
+    return _any_span(blocks, m, lambda s, m: F.lit(True))
+
+
+def _covered(blocks: Column, m: Column) -> Column:
+    return _any_span(blocks, m, lambda s, m: (s["start"] <= m["start"]) & (m["end"] <= s["end"]))
 
 
 def _cards_in_a_row(digits: Column) -> Column:
@@ -158,7 +197,8 @@ def fit_scorer(docs: DataFrame, text: str = "text") -> Scorer | None:
     base = F.concat(*_base(F.col("text")).values())
     told = lambda kind: lambda m: F.struct(F.lit(kind).alias("kind"), m.alias("m"), _known(kind, m).alias("known"))
     proposed = F.concat(*[F.transform(_matches(F.col("text"), pattern), told(kind)) for kind, pattern in PROPOSALS.items()])
-    found = texts.select(base.alias("base"), proposed.alias("proposed")).select("base", F.explode("proposed").alias("p")).select("base", "p.*").where(~_overlaps(F.col("base"), F.col("m")))
+    apart = let(_in_blocks(base), lambda blocks: F.filter(proposed, lambda p: ~_overlaps(blocks, p["m"])))
+    found = texts.select(F.explode(apart).alias("p")).select("p.*")
     rows = cut_lineage(found.select(
         "kind", F.col("known").cast("double").alias("label"),
         F.pmod(F.xxhash64("m.value"), F.lit(2)).alias("half"), F.xxhash64("m.value", "m.before").alias("candidate"),
@@ -203,30 +243,39 @@ def find_personal_data(df: DataFrame, scorer: Scorer | None, text: str = "text")
     found = df.withColumn("private", F.concat(*[F.transform(base[k], span(k)) for k in KINDS]))
     thresholds = scorer.thresholds if scorer else {}
 
-    def is_private(kind: str) -> Callable[[Column], Column]:
-        known = lambda m: _known(kind, m) & ~_covered(F.col("private"), m)
-        scored = lambda m: ~_overlaps(F.col("private"), m) & (scorer.score(_features(F.lit(kind), m)) >= thresholds[kind])
+    def is_private(kind: str, blocks: Column) -> Callable[[Column], Column]:
+        known = lambda m: _known(kind, m) & ~_covered(blocks, m)
+        scored = lambda m: ~_overlaps(blocks, m) & (scorer.score(_features(F.lit(kind), m)) >= thresholds[kind])
         return (lambda m: known(m) | scored(m)) if kind in thresholds else known
 
     for kind, pattern in PROPOSALS.items():
-        good = F.filter(_matches(whole, pattern), is_private(kind))
+        good = let(_in_blocks(F.col("private")), lambda blocks: F.filter(_matches(whole, pattern), is_private(kind, blocks)))
         found = found.withColumn("private", F.concat("private", F.transform(good, span(kind))))
     return found
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
-    shape = "struct<at:int,out:array<string>>"
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(state: Column, s: Column) -> Column:
-        apart = F.array(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        out = F.when(s["start"] >= state["at"], F.concat(state["out"], apart)).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out")).cast(shape)
+    def gaps(ordered: Column) -> Column:
+        """The spans that begin after all before them have ended, with that end."""
+        told = lambda ends: F.transform(ordered, lambda s, i: F.struct(F.get(ends, i).alias("at"), s["start"].alias("start"), s["kind"].alias("kind")))
+        return F.filter(let(_before_each(ordered["end"], F.greatest), told), lambda s: s["at"] <= s["start"])
 
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    done = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.array().alias("out")).cast(shape), add)
-    rest = let(done, lambda d: F.concat(F.concat_ws("", d["out"]), F.substring(text, d["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) == 0, text).otherwise(rest)
+    def block(part: Column) -> Column:
+        """A stretch of the text up to the last of some spans; taken out first, as finding a character means counting from the start."""
+        first = F.get(part, F.lit(0))["at"]
+        stretch = F.substring(text, first + 1, F.element_at(part, -1)["start"] - first)
+        one = lambda here: lambda s: F.concat(F.substring(here, s["at"] - first + 1, s["start"] - s["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        return let(stretch, lambda here: F.array_join(F.transform(part, one(here)), ""))
+
+    def cut(found: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / BLOCK).cast("int"))
+        return F.array_join(F.transform(numbers, lambda b: let(F.slice(found, b * BLOCK + 1, F.lit(BLOCK)), block)), "")
+
+    rest = F.substring(text, F.array_max(spans["end"]) + 1, F.char_length(text))
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(let(let(ordered, gaps), cut), rest))
 
 
 def redact_documents(docs: DataFrame, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
