@@ -206,7 +206,12 @@ def files_with_repeats(raw: DataFrame) -> DataFrame:
 
 
 def conform_feed(raw: DataFrame) -> DataFrame:
-    """Conformed feed: one typed row per distinct delivered line.
+    """Conformed feed: one typed row per distinct delivered line."""
+    return without_copies(raw, conform_lines(raw))
+
+
+def without_copies(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines``, a projection of ``raw`` with its lote_id and fila, with each delivered line once.
 
     Copies only occur in files ingested more than once, so only those
     files' lines go through the de-duplication shuffle; lines of every
@@ -215,7 +220,6 @@ def conform_feed(raw: DataFrame) -> DataFrame:
     halves of the scan directly, so the de-duplicated half reads only
     their row groups.
     """
-    lines = conform_lines(raw)
     repeated = files_with_repeats(raw)
     ids = [r["lote_id"] for r in repeated.limit(REPEATED_FILES_LIST_MAX + 1).collect()]
     if not ids:

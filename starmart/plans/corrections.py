@@ -15,6 +15,7 @@ from starmart.sources.tables import read_feed, read_table
 
 # One row of the built fact.
 FACT_CELL = ["anio", "estado", "grupo_edad", "escolaridad", "estado_civil", "tipo_parto"]
+SLICE = ["anio", "estado"]
 
 
 def missing_states(raw: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -58,6 +59,22 @@ def negative_cell_lines(spark: SparkSession, folder: str) -> DataFrame:
     return negative_lines(spread(read_feed(spark, folder)), read_table(spark, folder, "feed_batches"))
 
 
+def lines_above_totals(raw: DataFrame, totals: DataFrame) -> DataFrame:
+    """Lines that claim more births than their state had that year by its official total.
+
+    Lines whose state and year have no total can't be judged and are left
+    out.  Copies are removed among the few lines found, not in the whole feed.
+    """
+    official = totals.where("total is not null").groupBy("anio", F.col("nombre_estado").alias("estado")).agg(F.sum("total").alias("total_estado"))
+    found = accepted(conform_lines(raw)).join(official, SLICE).where("total_nacimientos > total_estado")
+    return found.select("lote_id", "fila", *SLICE, "total_nacimientos", "total_estado").distinct()
+
+
+def lines_above_state_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of ``folder``'s feed with more births than their whole state."""
+    return lines_above_totals(spread(read_feed(spark, folder)), read_table(spark, folder, "alloc_totals"))
+
+
 def plain_name(name: str) -> str:
     """A name without accents, case and outer white space, in whatever Unicode form it came."""
     letters = (c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
@@ -122,3 +139,9 @@ SELECT anio, clave, nombre AS nombre_estado, region, CAST(SUM(total_nacimientos)
        CAST(SUM(CASE WHEN estado = nombre THEN 0 ELSE 1 END) AS BIGINT) AS lineas_recuperadas
 FROM c JOIN s ON s.plain = trim(lower(strip_accents(estado))) AND s.n = 1 GROUP BY ALL
 """
+
+LINES_ABOVE_STATE_TOTAL_SQL = f"""
+WITH t AS (SELECT anio, nombre_estado AS estado, SUM(total) AS total_estado FROM alloc_totals WHERE total IS NOT NULL GROUP BY ALL)
+SELECT lote_id, fila, anio, estado, total_nacimientos, CAST(total_estado AS BIGINT) AS total_estado
+FROM ({FEED_CONFORM_SQL}) JOIN t USING (anio, estado) WHERE estado <> '' AND total_nacimientos > total_estado
+"""

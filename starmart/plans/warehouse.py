@@ -18,7 +18,7 @@ Plan at scale:
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -307,6 +307,22 @@ class LoadCheckFailed(RuntimeError):
         self.report = report
 
 
+def check_fact(fact: DataFrame, expected_states: int = cat.EXPECTED_STATES) -> DataFrame:
+    """The check report of a built fact; raises ``LoadCheckFailed`` if an error check fails."""
+    rows = [r.asDict() for r in check_report(fact, load_check_list(expected_states)).collect()]
+    report = fact.sparkSession.createDataFrame(rows, "check_name string, observed bigint, severity string, passed boolean")
+    if any(r["severity"] == "error" and not r["passed"] for r in rows):
+        raise LoadCheckFailed(rows, report)
+    return report
+
+
+def write_star(star: Star, target: str) -> None:
+    """Replace the five tables stored in the folder ``target``."""
+    for name in STAR_TABLES:
+        write = write_fact if name == "fact_nacimientos" else write_dimension
+        write(star.tables()[name], posixpath.join(target, name))
+
+
 def run_load(
     spark: SparkSession,
     raw: DataFrame,
@@ -325,16 +341,8 @@ def run_load(
     conformed = conform_feed(spread(raw))
     built = build_star(conformed, catalog)
     fact = cut_lineage(built.star.fact)
-    report_rows = [r.asDict() for r in check_report(fact, load_check_list(expected_states)).collect()]
-    report = spark.createDataFrame(report_rows, "check_name string, observed bigint, severity string, passed boolean")
-    if any(r["severity"] == "error" and not r["passed"] for r in report_rows):
-        raise LoadCheckFailed(report_rows, report)
-    star = built.star
-    write_dimension(star.dim_fecha, posixpath.join(target, "dim_fecha"))
-    write_dimension(star.dim_estado, posixpath.join(target, "dim_estado"))
-    write_dimension(star.dim_madre, posixpath.join(target, "dim_madre"))
-    write_dimension(star.dim_tipo_parto, posixpath.join(target, "dim_tipo_parto"))
-    write_fact(fact, posixpath.join(target, "fact_nacimientos"))
+    report = check_fact(fact, expected_states)
+    write_star(replace(built.star, fact=fact), target)
     # Quarantine: a second feed scan that reads only the columns the
     # rejection rule needs; only rejected lines are de-duplicated.
     reject_scan = raw.select("lote_id", "fila", "anio", "estado", "total_nacimientos")
