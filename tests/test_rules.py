@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import percent_half_up, ratio_half_up, round_half_even
 from starmart.functions.text import capitalize_first, strip_ws
 from starmart.operators.keys import assert_unique, consecutive_ids, lookup_key
+from starmart.plans import conform
 from starmart.plans.conform import age_band, capitalized_label, education_label_and_level, teen_flag
 
 
@@ -111,3 +113,12 @@ def test_parse_truncates_long_fractions_toward_zero(spark):
 
     df = one_col(spark, ["12.999999999999", "-3.9", " 2016.0 ", "NaN", "1e3", "s/d"])
     assert [r[0] for r in df.select(parse_truncated("v")).collect()] == [12, -3, 2016, None, 1000, None]
+
+
+def test_files_with_repeats_counts_marks_not_lines(spark):
+    """Lines of every file are counted by 64 neighbouring numbers; only file 2, 4 and 5 repeat one."""
+    rows = [(1, i) for i in range(1, 300)] + [(2, i) for i in range(1, 200)] + [(2, 64), (3, 63), (3, 127), (4, 2**31 - 1), (4, 2**31 - 1), (5, -1), (5, -1), (6, -1), (6, 63)]
+    feed = spark.createDataFrame(rows, "lote_id long, fila int")
+    found = conform.files_with_repeats(feed)
+    assert sorted(r["lote_id"] for r in found.collect()) == [2, 4, 5]
+    assert not re.search(r"hashpartitioning\(lote_id#\d+L, fila#", found._jdf.queryExecution().executedPlan().toString())
