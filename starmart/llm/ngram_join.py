@@ -158,21 +158,24 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE_ROWS)
 
 
-def _sketch(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document its set size, a digest of the set and its fragment keys."""
+def _sketch(docs: DataFrame, n: int, percent: int | None = None) -> DataFrame:
+    """Per document its set size and a digest of the set; with ``percent`` also its fragment keys."""
+    schema = "doc_id long, n_shingles long, set_a long, set_b long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part in slices(batches):
             sets = [gram_set(t, n, hashes) for t in part["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({
+            found = {
                 "doc_id": part["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_a": pa.array([int(_mix(s).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                 "set_b": pa.array([int(_mix(s + np.uint64(1)).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                "keys": pa.array([fragment_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
-            })
+            }
+            if percent is not None:
+                found["keys"] = pa.array([fragment_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict(found)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
+    return docs.mapInArrow(run, schema if percent is None else f"{schema}, keys array<long>")
 
 
 def _size_class(size: Column, percent: int) -> Column:
@@ -235,27 +238,38 @@ def compare_clusters(members: DataFrame, blocks: DataFrame, calls: int, n: int,
     return with_others.withColumn("call", call).drop("large").groupBy("call").applyInPandas(links, "a long, b long")
 
 
-def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ids may be among ``ids``: all that are, and few others.
+def may_be_among(ids: DataFrame) -> Column:
+    """Whether a row's ``doc_id`` may be among ``ids``: true for all that are, and for few others.
 
-    The ids are folded into a bit field of fixed size, so their texts alone, not all texts, go into
-    the join that follows.
+    The ids are folded into a bit field of fixed size, so rows can be told apart where they are.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_WORDS * 64))
     words = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")
     )
     found = words.toPandas()
     field = np.zeros(FILTER_WORDS, np.int64)
     field[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(field)
+    shared = ids.sparkSession.sparkContext.broadcast(field)
 
     @F.pandas_udf("boolean")
     def listed(places: pd.Series) -> pd.Series:
         at = places.to_numpy(np.int64)
         return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
 
-    return docs.where(listed(place))
+    return listed(place)
+
+
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ids may be among ``ids``, so that their texts alone go into the join that follows."""
+    return docs.where(may_be_among(ids))
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ids aren't among ``ids``; nearly all of them stay where they are."""
+    listed = may_be_among(ids)
+    columns = [named(c) for c in docs.columns]
+    return docs.where(~listed).union(docs.where(listed).join(ids, "doc_id", "left_anti").select(*columns))
 
 
 def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -270,12 +284,16 @@ def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "d
     component.  Other columns are ignored; an empty table gives an empty result.
     """
     docs = docs.select(named(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    sketches = cut_lineage(_sketch(docs, n, percent))
+    sketches = cut_lineage(_sketch(docs, n))
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     equal = cut_lineage(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")))
-    # Copies are few unless the texts repeat much; while they are, the keys stay where they are.
-    copies = filled.select("doc_id", "set_a", "set_b").join(equal, ["set_a", "set_b"]).where("doc_id <> first_id").drop("first_id")
-    firsts = filled.join(cut_lineage(copies), ["doc_id", "set_a", "set_b"], "left_anti")
+    # The fragment keys of a text take about as much room as the text. They are made on the way into the one
+    # shuffle that needs them, and only texts that may be copies are joined with the list of copies.
+    same = ["doc_id", "set_a", "set_b"]
+    copies = cut_lineage(filled.select(*same).join(equal, ["set_a", "set_b"]).where("doc_id <> first_id").select(*same))
+    listed, present = may_be_among(copies), docs.where("doc_id is not null")
+    keyed = lambda some: _sketch(some, n, percent).select(*same, "keys")
+    firsts = keyed(present.where(~listed)).union(keyed(present.where(listed)).join(copies, same, "left_anti").select(*same, "keys"))
     postings = firsts.select("doc_id", F.explode("keys").alias("key"))
     least = F.expr("min(doc_id) over (partition by key)")
     clusters = connected_components(postings.select(F.col("doc_id").alias("a"), least.alias("b")).where("a <> b"))
@@ -285,7 +303,7 @@ def group_alike(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "d
     links = compare_clusters(members, blocks, clusters.count() // CALL_ROWS + 1, n, percent)
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     groups = equal.join(linked, "first_id", "left").select("set_a", "set_b", F.coalesce("component", "first_id").alias("group"))
-    named_groups = sketches.drop("keys").join(groups, ["set_a", "set_b"], "left")
+    named_groups = sketches.join(groups, ["set_a", "set_b"], "left")
     return named_groups.select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id")).alias("component_id")
     )
@@ -298,13 +316,13 @@ def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     rows without an id always stay.
     """
     copies = group_alike(docs, n, percent).where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(cut_lineage(copies), "doc_id", "left_anti").select(*[named(c) for c in docs.columns])
+    kept = without(docs, cut_lineage(copies))
     texts = docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text").alias("content")).count()
     repeated = cut_lineage(texts.where("count > 1").select("doc_id").distinct())
     if repeated.isEmpty():
         return kept
     once = rows_of(kept, repeated).join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*[named(c) for c in docs.columns]).unionByName(once.select(*[named(c) for c in docs.columns]))
+    return without(kept, repeated).union(once.select(*[named(c) for c in docs.columns]))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
