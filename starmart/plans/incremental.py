@@ -2,10 +2,10 @@
 
 State kept under the warehouse folder:
 
-* ``applied_files``: the lote_ids already applied (written last in a run,
-  so a run that stops early is simply repeated);
-* ``applied_lines``: the conformed lines of applied files, partitioned by
-  year; read back with ``distinct`` so a repeated append is harmless;
+* ``loaded_files``: the lote_ids already applied, each with its run's name
+  (written last in a run, so a run that stops early is simply repeated);
+* ``loaded_cells``: per run the births of its files' lines, summed to the
+  fact's natural values; cells of a run that no file names are left out;
 * the four dimensions and the fact (partitioned by ``fecha_key``);
 * ``contradicted_profiles``: keys of stored mother profiles whose teen flag
   later lines contradict, so that no profile is ever stored twice;
@@ -14,7 +14,7 @@ State kept under the warehouse folder:
 A run takes the next manifest files in arrival order, appends their lines,
 adds new dimension members with keys above the current maximum (existing
 keys never change), and recomputes only the fact partitions of the years
-its lines touch, from all applied lines of those years, late
+its lines touch, from the cells of all applied lines of those years, late
 registrations included.  Only touched partitions are overwritten
 (dynamic partition overwrite).
 """
@@ -24,12 +24,13 @@ from __future__ import annotations
 import hashlib
 import math
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import consecutive_ids, small_side
-from starmart.plans.conform import CONFORMED_COLUMNS, FEED_CONFORM_SQL, accepted, conform_lines, distinct_lines, enrich_state
+from starmart.plans.conform import FEED_CONFORM_SQL, accepted, conform_lines, enrich_state, without_copies
 from starmart.plans.warehouse import (
     DELIVERY_NATURAL_KEY,
     FACT_KEYS,
@@ -37,16 +38,16 @@ from starmart.plans.warehouse import (
     build_dim_fecha,
     default_target,
     read_fact,
+    reduce_to_grain,
     resolve_keys,
 )
-from starmart.session import cut_lineage
+from starmart.session import cut_lineage, scratch_path
 from starmart.sources.tables import (
     DIM_ESTADO_SCHEMA,
     DIM_FECHA_SCHEMA,
     DIM_MADRE_SCHEMA,
     DIM_TIPO_PARTO_SCHEMA,
     FACT_SCHEMA,
-    FEED_SCHEMA,
     read_feed,
     read_table,
 )
@@ -65,6 +66,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+CELL = ["anio", "estado", *MOTHER_NATURAL_KEY, "tipo_parto"]
+CELL_SCHEMA = f"anio int, {', '.join(f'{c} string' for c in CELL[1:])}, total_nacimientos bigint, carga string"
 JOURNAL_SCHEMA = (
     "corrida int, anio int, archivos bigint, lineas bigint, nacimientos_antes bigint, nacimientos_despues bigint"
 )
@@ -82,14 +85,10 @@ class IncrementalWarehouse:
 
     # ---- state
     def applied_files(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path("applied_files"), "lote_id bigint")
+        return _read_or_empty(self.spark, self.path("loaded_files"), "lote_id bigint, carga string")
 
-    def applied_lines(self) -> DataFrame:
-        schema = conform_lines(self.spark.createDataFrame([], FEED_SCHEMA)).schema
-        path = self.path("applied_lines")
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*CONFORMED_COLUMNS).distinct()
+    def loaded_cells(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.path("loaded_cells"), CELL_SCHEMA)
 
     def dims(self) -> dict[str, DataFrame]:
         return {
@@ -135,17 +134,21 @@ class IncrementalWarehouse:
         n_files = run_files.count()
         if n_files == 0:
             return 0
-        new_lines = cut_lineage(distinct_lines(conform_lines(raw.join(small_side(run_files), "lote_id", "left_semi"))))
-        new_lines.write.mode("append").partitionBy("anio").parquet(self.path("applied_lines"))
-
-        dims = self._extend_dimensions(new_lines, catalog)
-        touched = accepted(new_lines).select(F.col("anio").alias("fecha_key")).distinct()
-        files = run_files.withColumn("is_new", F.lit(True)).unionByName(self.applied_files().withColumn("is_new", F.lit(False)))
-        lines = self._lines_of_years(touched, files)
-        self._rebuild_years(lines, dims)
+        received = raw.join(small_side(run_files), "lote_id", "left_semi")
+        # Lines are read once and summed on the way; all that follows works on the sums.
+        new_cells = cut_lineage(reduce_to_grain(without_copies(received, conform_lines(received))))
+        load = uuid.uuid4().hex
+        summed = accepted(new_cells).groupBy(*CELL).agg(F.sum("total_nacimientos").alias("total_nacimientos"))
+        summed.withColumn("carga", F.lit(load)).write.mode("append").parquet(self.path("loaded_cells"))
+
+        dims = self._extend_dimensions(new_cells, catalog)
+        cells = self._cells_of_years(accepted(new_cells).select("anio").distinct(), load)
+        self._rebuild_years(cells, dims)
         if run is not None:
-            self._record(run, lines)
-        run_files.write.mode("append").parquet(self.path("applied_files"))
+            files = accepted(conform_lines(received)).select("anio", "lote_id").distinct().groupBy("anio").agg(F.count("*").alias("archivos"))
+            lines = accepted(new_cells).groupBy("anio").agg(F.sum("lineas").alias("lineas"))
+            self._record(run, cells, files.join(lines, "anio"))
+        run_files.withColumn("carga", F.lit(load)).write.mode("append").parquet(self.path("loaded_files"))
         return n_files
 
     def _extend_dimensions(self, new_lines: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
@@ -186,33 +189,32 @@ class IncrementalWarehouse:
             df.coalesce(1).write.mode("append").parquet(self.path(name))
         return self.dims()
 
-    def _lines_of_years(self, touched: DataFrame, files: DataFrame) -> DataFrame:
-        """Lines of the touched years that belong to ``files``, whose ``is_new`` they carry.
+    def _cells_of_years(self, years: DataFrame, load: str) -> DataFrame:
+        """Cells of ``years`` from all finished runs and from the run ``load``, whose cells are marked ``is_new``.
 
-        A run that stopped may have left lines of files that this one does not apply.
+        A run that stopped may have left cells, which no later run counts.
         """
-        years = touched.withColumnRenamed("fecha_key", "anio")
-        return accepted(self.applied_lines()).join(small_side(years), "anio", "left_semi").join(small_side(files), "lote_id")
+        finished = self.applied_files().select("carga", F.lit(False).alias("is_new")).distinct()
+        loads = finished.union(self.spark.range(1).select(F.lit(load), F.lit(True)))
+        return self.loaded_cells().join(small_side(years), "anio", "left_semi").join(small_side(loads), "carga")
 
-    def _record(self, run: int, lines: DataFrame) -> None:
+    def _record(self, run: int, cells: DataFrame, added: DataFrame) -> None:
         """Enter a run in the journal, in place of what an earlier try of it entered.
 
-        Births before the run are summed from its years' earlier lines, not
+        ``added`` has the files and lines that the run brought to each year.
+        Births before the run are summed from its years' earlier cells, not
         read from the fact, which such a try may have rebuilt already.
         """
-        new = F.col("is_new")
-        years = lines.groupBy("anio").agg(
-            F.count_distinct(F.when(new, F.col("lote_id"))).alias("archivos"), F.count_if(new).alias("lineas"),
-            F.coalesce(F.sum(F.when(~new, F.col("total_nacimientos"))), F.lit(0)).alias("nacimientos_antes"),
-        )
+        before = F.when(~F.col("is_new"), F.col("total_nacimientos"))
+        years = added.join(cells.groupBy("anio").agg(F.coalesce(F.sum(before), F.lit(0)).alias("nacimientos_antes")), "anio")
         after = self.fact().groupBy(F.col("fecha_key").alias("anio")).agg(F.sum("total_nacimientos").alias("nacimientos_despues"))
         (
             years.join(after, "anio").withColumn("corrida", F.lit(run)).coalesce(1)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("corrida").parquet(self.path("run_journal"))
         )
 
-    def _rebuild_years(self, lines: DataFrame, dims: dict[str, DataFrame]) -> None:
-        keyed = resolve_keys(lines, dims["dim_estado"], dims["dim_madre"], dims["dim_tipo_parto"])
+    def _rebuild_years(self, cells: DataFrame, dims: dict[str, DataFrame]) -> None:
+        keyed = resolve_keys(cells, dims["dim_estado"], dims["dim_madre"], dims["dim_tipo_parto"])
         summed = keyed.groupBy(*FACT_KEYS).agg(F.sum("total_nacimientos").alias("total_nacimientos"))
         base = _max_key(self.fact(), "nacimiento_id")
         numbered = consecutive_ids(summed, FACT_KEYS, "_n")
@@ -282,11 +284,19 @@ def apply_by_arrival_year(wh: IncrementalWarehouse, raw: DataFrame, batches: Dat
     """Apply all files in one run per calendar year (UTC) they arrived in, oldest first; return the journal.
 
     A year whose files are all applied is skipped, so a stopped load goes on where it was.
+    The lines still to apply are first dealt out by year of arrival, so that each run reads its own alone.
     """
     arrival = F.year(F.to_utc_timestamp("recibido_en", F.current_timezone()))
-    dated = batches.withColumn("arrival", arrival)
-    for row in dated.select("arrival").distinct().orderBy("arrival").collect():  # one row per calendar year
-        wh.apply(raw, dated.where(F.col("arrival") == row["arrival"]), catalog, run=row["arrival"])
+    waiting = cut_lineage(batches.withColumn("arrival", arrival).join(wh.applied_files(), "lote_id", "left_anti").select(*batches.columns, "arrival"))
+    years = [r["arrival"] for r in waiting.select("arrival").distinct().orderBy("arrival").collect()]  # one row per calendar year
+    if years:
+        dealt = raw.join(small_side(waiting.select("lote_id", "arrival")), "lote_id").select(*raw.columns, "arrival")
+        path = scratch_path(wh.spark, "arrivals")
+        dealt.write.partitionBy("arrival").parquet(path)
+        lines = wh.spark.read.schema(dealt.schema).parquet(path)
+    for year in years:
+        of_year = F.col("arrival") == year
+        wh.apply(lines.where(of_year).drop("arrival"), waiting.where(of_year), catalog, run=year)
     return wh.journal()
 
 

@@ -47,3 +47,14 @@ def test_stopped_run_is_repeated_without_lost_or_doubled_rows(spark, monkeypatch
     stored = spark.read.parquet(wh.path("dim_madre")).collect()
     assert len(stored) == 1 and [r["is_adolescente"] for r in wh.dims()["dim_madre"].collect()] == [False]
     assert {r["nombre_estado"]: r["total_nacimientos"] for r in wh.births_by_natural_key().where("anio = 2015").collect()} == {"A": 10, "B": 5}
+
+
+def test_stored_births_grow_with_their_values_not_with_their_lines(spark):
+    wh = incremental.IncrementalWarehouse(spark, tempfile.mkdtemp(prefix="cells-") + "/w")
+    raw, batches, catalog = made_up_feed(spark)
+    more = raw.where("lote_id = 1").crossJoin(spark.range(2, 500).selectExpr("cast(id as int) as n"))
+    wh.apply(raw.union(more.withColumn("fila", more["n"]).drop("n")), batches, catalog)
+    assert wh.loaded_cells().count() == 3
+    assert {(r["anio"], r["nombre_estado"]): r["total_nacimientos"] for r in wh.births_by_natural_key().collect()} == {
+        (2015, "A"): 4990, (2015, "B"): 5, (2016, "A"): 7,
+    }
