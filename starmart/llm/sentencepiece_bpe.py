@@ -7,18 +7,23 @@ text with the longest vocabulary piece at each position (found by one
 Aho-Corasick pass), keeps a piece only if it is compatible with the one
 before, falls back to its next shorter prefix otherwise, and steps back
 where none fits; a bitfield remembers positions that led nowhere, so each is left once.
+Words of up to 64 characters, nearly all of a text, are instead merged pair by pair,
+many words at a time.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -28,31 +33,68 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from starmart.llm.common import read_table, whole_text
 
 SPACE = "▁"
-# Words whose ids a task remembers, and pairs of pieces it has compared; both are forgotten when the task ends.
-REMEMBERED_WORDS = 60_000
+# Words whose ids a task remembers, if the texts at hand don't have more, and pairs of pieces it has compared.
+# Both are forgotten when the task ends.
+REMEMBERED_WORDS = 120_000
 REMEMBERED_PAIRS = 1 << 16
-LONGEST_REMEMBERED = 64
-# Texts whose results a task holds at a time.
+# Longest chunks merged many at a time, by length; longer ones are split in linear time.
+MERGED_TOGETHER = (8, 16, 32, 64)
+# The cost of a pair that makes no piece.
+NEVER = np.iinfo(np.int32).max
+# Texts whose results a task holds at a time, and characters of texts that are encoded together.
 SLICE_ROWS = 256
-# No piece holds a space after another character, so text may be cut before each space.
+SLICE_CHARACTERS = 1 << 20
+# No piece holds a space after another character, so text may be cut before each space,
+# and around line breaks if no piece holds one.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+CHUNK_OF_LINE = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
 SUPPORTED = ("NORMAL", "UNKNOWN", "CONTROL", "BYTE")
 
 
-class _Remembered(dict):
-    """Ids of the chunks met so far, computed on first use."""
+class _Pairs:
+    """All pairs of pieces that make a piece, with what they make and its cost: the least is merged first."""
 
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
+    def __init__(self, score: dict[str, float], ids: dict[str, int]):
+        ranks = {value: rank for rank, value in enumerate(sorted(set(score.values()), reverse=True))}
+        self.none = max(ids.values()) + 1
+        found = sorted(
+            (ids[piece[:at]] * (self.none + 1) + ids[piece[at:]], ids[piece], ranks[score[piece]])
+            for piece in score for at in range(1, len(piece)) if piece[:at] in ids and piece[at:] in ids
+        )
+        keys, made, costs = zip(*found, (np.iinfo(np.int64).max, 0, NEVER), strict=True)
+        self.keys, self.made, self.costs = np.array(keys, np.int64), np.array(made, np.int32), np.array(costs, np.int32)
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.compute(chunk)
-        if len(chunk) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[chunk] = ids
-        return ids
+    def of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each pair makes, and its cost."""
+        key = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.keys, key)
+        return self.made[at], np.where(self.keys[at] == key, self.costs[at], NEVER)
+
+    def merge(self, parts: np.ndarray) -> np.ndarray:
+        """Merge each row's best pair, leftmost first, again and again.
+
+        ``parts`` has one word a row, filled up with ``none``, as are the places of merged parts in the result.
+        """
+        rows, width = parts.shape
+        parts = np.pad(parts, ((0, 0), (1, 1)), constant_values=self.none)
+        after = np.tile(np.arange(1, width + 3), (rows, 1))
+        before = np.tile(np.arange(-1, width + 1), (rows, 1))
+        made, costs = np.zeros_like(parts), np.full_like(parts, NEVER)
+        made[:, :-1], costs[:, :-1] = self.of(parts[:, :-1], parts[:, 1:])
+        row, open_costs = np.arange(rows), costs
+        while len(row):
+            at = open_costs.argmin(axis=1)
+            more = open_costs[np.arange(len(row)), at] != NEVER
+            row, at = row[more], at[more]
+            gone = after[row, at]
+            first, last = before[row, at], after[row, gone]
+            whole = parts[row, at] = made[row, at]
+            parts[row, gone], costs[row, gone] = self.none, NEVER
+            after[row, at], before[row, last] = last, at
+            made[row, at], costs[row, at] = self.of(whole, parts[row, last])
+            made[row, first], costs[row, first] = self.of(parts[row, first], whole)
+            open_costs = costs[row]
+        return parts[:, 1:-1]
 
 
 class PieceEncoder:
@@ -90,7 +132,14 @@ class PieceEncoder:
                 self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
         self.shorter = {piece: self._shorter(piece) for piece in self.automaton.keys()}
-        self.remembered = _Remembered(self.chunk_ids)
+        self.pairs = _Pairs(self.score, {p.piece: i for i, p in normal})
+        # The piece of each character that is one.
+        self.characters = np.full(sys.maxunicode + 1, self.pairs.none, np.int32)
+        for i, p in normal:
+            if len(p.piece) == 1:
+                self.characters[ord(p.piece)] = i
+        self.chunk = CHUNK if any("\n" in piece for piece in self.score) else CHUNK_OF_LINE
+        self.remembered: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair, leftmost first, again and again."""
@@ -142,6 +191,28 @@ class PieceEncoder:
         known = [self.ids.get(p) or b"".join([self.byte_ids[b] for b in p.encode()]) for p in self.split(chunk)]
         return b"".join(known)
 
+    def _learn(self, chunks: set[str]) -> None:
+        """Remember the ids of ``chunks``."""
+        by_length = sorted(chunks, key=len)
+        start = 0
+        for width in MERGED_TOGETHER:
+            end = bisect.bisect_right(by_length, width, key=len)
+            words, start = by_length[start:end], end
+            if not words:
+                continue
+            lengths = np.fromiter(map(len, words), np.int64, len(words))
+            filled = np.arange(width) < lengths[:, None]
+            parts = np.full(filled.shape, self.pairs.none, np.int32)
+            parts[filled] = self.characters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+            # Words with a character that is no piece take the other way.
+            strange = (filled & (parts == self.pairs.none)).any(axis=1)
+            merged = self.pairs.merge(parts)
+            left = merged != self.pairs.none
+            ids, ends = merged[left].astype("<u4").tobytes(), (4 * left.sum(axis=1).cumsum()).tolist()
+            self.remembered.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+            self.remembered.update((words[i], self.chunk_ids(words[i])) for i in np.flatnonzero(strange))
+        self.remembered.update((c, self.chunk_ids(c)) for c in by_length[start:])
+
     def forget(self) -> None:
         """Free what was remembered; the worker process lives on between tasks."""
         self.remembered.clear()
@@ -150,10 +221,31 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text with begin and end ids, packed as little-endian unsigned 32-bit integers."""
-        if not text:
-            return self.begin + self.end
-        chunks = CHUNK.findall(self.prefix + text.replace(" ", SPACE))
-        return self.begin + b"".join(map(self.remembered.__getitem__, chunks)) + self.end
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text; the words of all of them are looked up together."""
+        chunks = [self.chunk.findall(self.prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
+        present = set().union(*chunks)
+        new = present - self.remembered.keys()
+        if len(self.remembered) + len(new) > REMEMBERED_WORDS:
+            self.remembered = {c: self.remembered[c] for c in present - new}
+        self._learn(new)
+        return [self.begin + b"".join(map(self.remembered.__getitem__, c)) + self.end for c in chunks]
+
+
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
+    """A few texts at a time; a long one alone."""
+    held, characters = [], 0
+    for text in texts:
+        text = text.as_py()
+        if held and (len(held) == SLICE_ROWS or characters + len(text) > SLICE_CHARACTERS):
+            yield held
+            held, characters = [], 0
+        held.append(text)
+        characters += len(text)
+    if held:
+        yield held
 
 
 @functools.lru_cache(maxsize=1)
@@ -178,8 +270,8 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text", decode: boo
         encoder = _encoder(model)
         library = sentencepiece.SentencePieceProcessor(model_proto=model) if decode else None
         for texts in batches:
-            for start in range(0, len(texts), SLICE_ROWS):
-                ids = [encoder.encode(t) for t in texts.slice(start, SLICE_ROWS).to_pylist()]
+            for some in _slices(texts):
+                ids = encoder.encode_all(some)
                 decoded = [library.decode(list(memoryview(i).cast("I"))) if decode else None for i in ids]
                 yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
         encoder.forget()
