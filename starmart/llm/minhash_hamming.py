@@ -106,7 +106,7 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, n: int,
     of = lambda end: signatures.select(F.col("doc_id").alias(end), F.col("signature").alias(f"of_{end}"))
     differing = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x != y), lambda d: d))
     near = cut_lineage(pairs.join(of("a"), "a").join(of("b"), "b").where(differing <= MOST_DIFFERENT).select("a", "b"))
-    needed = rows_of(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    needed = rows_of(docs, near.select(F.col("a").alias("doc_id")).union(near.select("b")))
     text = lambda end: needed.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +137,10 @@ def _links(signatures: DataFrame, docs: DataFrame, n: int, percent: int) -> Data
     met = cut_lineage(filed.join(shared, "key"))
     links = None
     for turn in range(LEADER_ROUNDS):
-        # A leader for each place, so that a text met in many places is compared with many others.
+        # The leader of a place is its first text in an order of all texts. Near copies share most of their
+        # places, so they find the same few leaders there, however many they are.
         grouped = cut_lineage(_grouped(met, links))
-        order = F.struct(F.xxhash64(F.lit(turn), "key", "doc_id"), F.col("doc_id").alias("leader"), F.col("group").alias("led"))
+        order = F.struct(F.xxhash64(F.lit(turn), "doc_id"), F.col("doc_id").alias("leader"), F.col("group").alias("led"))
         leaders = cut_lineage(grouped.groupBy("key").agg(F.min(order).alias("first")).select("key", "first.leader", "first.led"))
         pairs = grouped.join(leaders, "key").where("`group` <> led").select(*_ordered("leader", "doc_id")).distinct()
         found = _confirmed(pairs, signatures, docs, n, percent)

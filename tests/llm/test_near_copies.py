@@ -57,6 +57,26 @@ def test_family_whose_copies_are_not_all_alike(spark):
     assert found(docs, n=2) == expected(texts, 2, 80)
 
 
+def test_members_of_a_large_group_are_compared_with_few_leaders(spark, monkeypatch):
+    """Made-up copies of one text, each with a few other words."""
+    rng = random.Random(5)
+    origin, texts = [f"w{i}" for i in range(200)], {}
+    for i in range(300):
+        texts[i] = list(origin)
+        for _ in range(4):
+            texts[i][rng.randrange(200)] = f"x{rng.randrange(10**6)}"
+    compared, confirm = [], minhash_hamming._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirm(pairs, *args)
+
+    monkeypatch.setattr(minhash_hamming, "_confirmed", counted)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert {component for _, component, _ in found(docs, n=2).values()} == {0}
+    assert compared[0] <= 6 * len(texts)
+
+
 def test_signatures_within_reach_meet(spark):
     rng = np.random.default_rng(1)
     rows = []
