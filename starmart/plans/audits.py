@@ -8,7 +8,7 @@ partial row per task through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import catalogs as cat
@@ -83,20 +83,21 @@ def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     return approx_profile(read_feed(spark, folder))
 
 
-def count_quantiles(conformed: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per state: accepted lines with a positive count, and approximate p50 / p90.
+def count_quantiles(conformed: DataFrame) -> DataFrame:
+    """Per state: accepted lines with a positive count, and their p50 / p90.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so a state
-    with a third of all lines is summarised without gathering its values;
-    the rank error is at most n / ``accuracy``.
+    Lines are first counted per state and value, which partial aggregation
+    does inside each task.  A line's births are at most those of its state and year,
+    so few values are left to sort per state, however many lines it has.
+    A quantile is the smallest value that enough lines don't exceed.
     """
     lines = accepted(conformed).where(F.col("total_nacimientos") > 0)
-    return lines.groupBy("estado").agg(
-        F.count(F.lit(1)).cast("long").alias("lineas"),
-        F.percentile_approx("total_nacimientos", [0.5, 0.9], accuracy).alias("_q"),
-    ).select(
-        "estado", "lineas", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90")
-    )
+    values = lines.groupBy("estado", "total_nacimientos").agg(F.count(F.lit(1)).alias("_n"))
+    state = Window.partitionBy("estado")
+    up_to_here = state.orderBy("total_nacimientos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.withColumns({"_rank": F.sum("_n").over(up_to_here), "_all": F.sum("_n").over(state)})
+    at = lambda percent: F.min(F.when(F.col("_rank") * 100 >= F.col("_all") * percent, F.col("total_nacimientos"))).cast("long")
+    return ranked.groupBy("estado").agg(F.sum("_n").cast("long").alias("lineas"), at(50).alias("p50"), at(90).alias("p90"))
 
 
 def approx_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,12 @@ def test_quantiles_within_rank_tolerance(spark):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
 
 
+def test_quantiles_of_many_lines_are_the_values_at_their_ranks(spark):
+    births = (F.col("id") * 7919 % 200_003).alias("total_nacimientos")  # each of 1 to 200,002 once, in mixed order
+    lines = spark.range(1, 200_003).select(F.lit(2015).alias("anio"), F.lit("Oaxaca").alias("estado"), births)
+    assert [tuple(r) for r in audits.count_quantiles(lines).collect()] == [("Oaxaca", 200_002, 100_001, 180_002)]
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark):
     src = tempfile.mkdtemp(prefix="stream-src-")
     raw = read_feed(spark, data_folder(SMALL))
