@@ -24,7 +24,8 @@ from starmart.plans.conform import (
     rejection_reason,
     spread,
 )
-from starmart.plans.warehouse import MOTHER_NATURAL_KEY, reduce_to_grain
+from starmart.plans.warehouse import MOTHER_NATURAL_KEY
+from starmart.session import cut_lineage
 from starmart.sources.tables import FEED_TEXT_COLUMNS, read_feed, read_table
 
 
@@ -215,14 +216,17 @@ FROM r GROUP BY anio
 """
 
 
+CUBE_GRAIN = ["anio", "estado", *MOTHER_NATURAL_KEY, "nivel_escolar", "is_adolescente"]
+
+
 def feed_cube(conformed: DataFrame, catalog: DataFrame) -> DataFrame:
     """The dashboard cube straight from the conformed feed, without surrogate keys.
 
-    The feed is reduced to its grain first; profile teen flags come from
-    all lines of the profile (false when they disagree), as in the mother
+    The feed is summed to the cube's attributes first, once for both uses below; profile
+    teen flags come from all lines of the profile (false when they disagree), as in the mother
     dimension, and geography from the catalogue with its fallback.
     """
-    grain = reduce_to_grain(conformed)
+    grain = cut_lineage(conformed.groupBy(*CUBE_GRAIN).agg(F.sum("total_nacimientos").alias("total_nacimientos")))
     flags = grain.groupBy(*MOTHER_NATURAL_KEY).agg(F.bool_and("is_adolescente").alias("_flag"))
     ok = accepted(grain)
     named = enrich_state(ok.withColumnRenamed("estado", "nombre_estado"), catalog, "nombre_estado")

@@ -45,3 +45,9 @@ def test_feed_scan_reads_only_needed_columns(spark):
     text = plan_text(audits.approx_count_quantiles(spark, data_folder("sf0.001")))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
     assert schemas and all("edad_madre" not in line for line in schemas)
+
+
+def test_cube_sums_the_feed_once(spark):
+    """What is left to do starts from the sums, not from the lines."""
+    files = audits.feed_to_cube(spark, data_folder("sf0.001")).inputFiles()
+    assert files and all("birth_feed" not in f for f in files)
