@@ -28,6 +28,12 @@ def test_strip_removes_unicode_whitespace(spark):
     assert [r[0] for r in df.select(strip_ws("v")).collect()] == ["a b", "", None, "x"]
 
 
+def test_strip_matches_python_whatever_the_ends(spark):
+    values = ["a", "a b", "a\u00a0", "\u3000a", "\u00e9 ", "\u00e9", " \u00e9", "a\u00e9", "\u2003", "\x7f", "\x1fa", "~", "!", "a\t", ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [tuple(r) for r in df.select("v", strip_ws("v")).collect()] == [(v, v.strip()) for v in values]
+
+
 def test_capitalize_keeps_rest_lower(spark):
     df = one_col(spark, ["UNIÓN LIBRE", "natural / EUTÓCICO", None])
     got = [r[0] for r in df.select(capitalized_label("v")).collect()]
