@@ -34,9 +34,9 @@ def normalize_header(c: Column) -> Column:
 
 
 def _fields(record: Column, width: int) -> Column:
-    """The first ``width`` fields of a record."""
+    """The first ``width`` fields of a record, which is parsed once for all of them."""
     parsed = F.from_csv(record, ", ".join(f"c{i} STRING" for i in range(width)), _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    return F.get(F.transform(F.array(parsed), lambda p: F.array(*[p[f"c{i}"] for i in range(width)])), F.lit(0))
 
 
 def _alias_table(spark: SparkSession) -> DataFrame:
@@ -71,7 +71,7 @@ def numbered_records(spark: SparkSession, folder: str, file_glob: str = "*.csv")
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("_line"),
-        ).withColumns({"_odd": quotes % 2, "_blank": F.regexp_like("_line", F.lit(r"^\uFEFF?\r?\z"))})
+        ).withColumns({"_odd": quotes % 2, "_blank": (F.octet_length("_line") <= 4) & F.regexp_like("_line", F.lit(r"^\uFEFF?\r?\z"))})
     )
     earlier_splits = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = cut_lineage(
@@ -101,7 +101,7 @@ def numbered_records(spark: SparkSession, folder: str, file_glob: str = "*.csv")
     parts = F.sort_array(F.collect_list(F.struct("_block", "_id", "_line")))
     joined = numbered.where("_long").groupBy("_file", "_pos").agg(F.array_join(F.transform(parts, lambda p: p["_line"]), "\n").alias("_line"))
     records = numbered.where("not _long").select("_file", "_pos", "_line").union(joined)
-    whole = F.regexp_replace("_line", r"\r\z", "")
+    whole = F.when(F.endswith("_line", F.lit("\r")), F.expr("left(_line, char_length(_line) - 1)")).otherwise(F.col("_line"))
     return records.select("_file", "_pos", F.when(F.col("_pos") == 0, F.regexp_replace(whole, r"^\uFEFF", "")).otherwise(whole).alias("_line"))
 
 
@@ -121,11 +121,12 @@ def read_feed_csv(spark: SparkSession, folder: str, file_glob: str = "*.csv") ->
     ``ValueError`` naming the accepted aliases and the columns it has.
     Empty values and the usual missing-value tokens read as NULL.
     """
-    records = cut_lineage(numbered_records(spark, folder, file_glob))
+    records = numbered_records(spark, folder, file_glob)
+    first_records = cut_lineage(records.where(F.col("_pos") == 0))
     # The widest header tells how many fields a record can have.
     commas = F.size(F.split("_line", ","))
-    width = records.where(F.col("_pos") == 0).agg(F.max(commas)).first()[0] or 1
-    headers = records.where(F.col("_pos") == 0).select(
+    width = first_records.agg(F.max(commas)).first()[0] or 1
+    headers = first_records.select(
         "_file", F.posexplode(_fields(F.col("_line"), width)).alias("_idx", "_name")
     ).where(F.col("_name").isNotNull()).withColumn("alias", normalize_header(F.col("_name")))
     matched = headers.join(F.broadcast(_alias_table(spark)), "alias")
@@ -134,24 +135,28 @@ def read_feed_csv(spark: SparkSession, folder: str, file_glob: str = "*.csv") ->
         F.map_from_entries(F.collect_list(F.struct("columna", F.col("_best._idx")))).alias("_layout")
     )
     # Every file with a header gets a layout, an empty one if nothing matched.
-    header_files = records.where(F.col("_pos") == 0).select("_file")
-    layout = header_files.join(resolved, "_file", "left").select(
+    layout = first_records.select("_file").join(resolved, "_file", "left").select(
         "_file", F.coalesce("_layout", F.create_map().cast("map<string,int>")).alias("_layout")
     )
     _check_required(headers, layout)
 
-    data = records.where(F.col("_pos") > 0).select("_file", "_pos", _fields(F.col("_line"), width).alias("_f"))
-    placed = data.join(small_side(layout), "_file")
+    # A record without quotes has a field between every two commas.
+    fields = F.when(F.contains("_line", F.lit('"')), _fields(F.col("_line"), width)).otherwise(F.split("_line", ","))
+    data = records.where(F.col("_pos") > 0).select("_file", "_pos", fields.alias("_f"))
+    places = F.array(*[F.element_at("_layout", F.lit(c)) for c in FEED_TEXT_COLUMNS])
+    placed = data.join(small_side(layout.select("_file", places.alias("_places"))), "_file")
 
-    def value(canonical: str) -> Column:
-        v = F.element_at(F.col("_f"), F.element_at(F.col("_layout"), F.lit(canonical)) + 1)
+    def value(place: Column) -> Column:
+        v = F.get(F.col("_f"), place)
         return F.when(v.isin(cat.CSV_NULL_TOKENS), F.lit(None).cast("string")).otherwise(v)
 
+    # The values are found in a step of their own, so that rules applied to a column don't repeat the search for it.
+    found = placed.select("_file", "_pos", F.transform("_places", value).alias("_values"))
     name = F.element_at(F.split("_file", "/"), -1)
-    return placed.select(
+    return found.select(
         F.regexp_extract(name, r"(\d+)\.[^.]*$", 1).cast("bigint").alias("lote_id"),
         F.col("_pos").cast("int").alias("fila"),
-        *[value(c).alias(c) for c in FEED_TEXT_COLUMNS],
+        *[F.get("_values", F.lit(i)).alias(c) for i, c in enumerate(FEED_TEXT_COLUMNS)],
     )
 
 

@@ -323,6 +323,19 @@ def test_csv_required_columns_may_follow_many_others(spark):
     assert row["total_nacimientos"] == "vtotal_nacimientos" and row["anio"] == "vanio"
 
 
+def test_csv_records_are_parsed_once(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "7.csv"), "w", encoding="utf-8") as fh:
+        fh.write("anio,estado,edad_madre,grupo_edad,is_adolescente,escolaridad,nivel_escolar,estado_civil,tipo_parto,total\n")
+        fh.write('2015,"Puebla, Puebla",20,20-24,NA,Primaria,1,"",Normal\n2016,Colima,,,,,,,,4\n')
+    read = csv_feed.read_feed_csv(spark, folder)
+    rows = read.orderBy("fila").select("estado", "is_adolescente", "estado_civil", "total_nacimientos").collect()
+    assert [tuple(r) for r in rows] == [("Puebla, Puebla", None, None, None), ("Colima", None, None, "4")]
+    plan = conform.conform_feed(read)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the records and for each use of the headers, not once for every column.
+    assert 0 < plan.count("from_csv") < len(csv_feed.FEED_TEXT_COLUMNS)
+
+
 def test_csv_values_may_span_lines_and_file_splits(spark):
     """Invented rows: quoted line breaks, blank lines inside and between records, and both line endings."""
     folder = tempfile.mkdtemp(prefix="csv-")
