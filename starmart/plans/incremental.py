@@ -35,13 +35,14 @@ from starmart.plans.warehouse import (
     DELIVERY_NATURAL_KEY,
     FACT_KEYS,
     MOTHER_NATURAL_KEY,
+    ReducedFeed,
     build_dim_fecha,
     default_target,
     read_fact,
-    reduce_to_grain,
+    reduce_for_load,
     resolve_keys,
 )
-from starmart.session import cut_lineage, scratch_path
+from starmart.session import cut_lineage, in_one_file, scratch_path
 from starmart.sources.tables import (
     DIM_ESTADO_SCHEMA,
     DIM_FECHA_SCHEMA,
@@ -136,34 +137,35 @@ class IncrementalWarehouse:
             return 0
         received = raw.join(small_side(run_files), "lote_id", "left_semi")
         # Lines are read once and summed on the way; all that follows works on the sums.
-        new_cells = cut_lineage(reduce_to_grain(without_copies(received, conform_lines(received))))
+        new = reduce_for_load(without_copies(received, conform_lines(received)))
+        new_cells = accepted(new.cells)
         load = uuid.uuid4().hex
-        summed = accepted(new_cells).groupBy(*CELL).agg(F.sum("total_nacimientos").alias("total_nacimientos"))
+        summed = new_cells.groupBy(*CELL).agg(F.sum("total_nacimientos").alias("total_nacimientos"))
         summed.withColumn("carga", F.lit(load)).write.mode("append").parquet(self.path("loaded_cells"))
 
-        dims = self._extend_dimensions(new_cells, catalog)
-        cells = self._cells_of_years(accepted(new_cells).select("anio").distinct(), load)
+        dims = self._extend_dimensions(new, catalog)
+        cells = self._cells_of_years(new_cells.select("anio").distinct(), load)
         self._rebuild_years(cells, dims)
         if run is not None:
             files = accepted(conform_lines(received)).select("anio", "lote_id").distinct().groupBy("anio").agg(F.count("*").alias("archivos"))
-            lines = accepted(new_cells).groupBy("anio").agg(F.sum("lineas").alias("lineas"))
+            lines = new_cells.groupBy("anio").agg(F.sum("lineas").alias("lineas"))
             self._record(run, cells, files.join(lines, "anio"))
         run_files.withColumn("carga", F.lit(load)).write.mode("append").parquet(self.path("loaded_files"))
         return n_files
 
-    def _extend_dimensions(self, new_lines: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    def _extend_dimensions(self, new: ReducedFeed, catalog: DataFrame) -> dict[str, DataFrame]:
         """Append new members, and profiles whose teen flag the new lines contradict; nothing stored is rewritten."""
         current = self.dims()
-        fechas = build_dim_fecha(new_lines).join(current["dim_fecha"].select("fecha_key"), "fecha_key", "left_anti")
+        fechas = build_dim_fecha(new.cells).join(current["dim_fecha"].select("fecha_key"), "fecha_key", "left_anti")
         names = (
-            new_lines.select(F.col("estado").alias("nombre_estado"))
+            new.cells.select(F.col("estado").alias("nombre_estado"))
             .where(F.col("nombre_estado").isNotNull() & (F.col("nombre_estado") != "")).distinct()
             .join(current["dim_estado"].select("nombre_estado"), "nombre_estado", "left_anti")
         )
         estados = _append_keys(
             enrich_state(names, catalog, "nombre_estado"), ["nombre_estado"], "estado_key", current["dim_estado"]
         ).select(*[c.split()[0] for c in DIM_ESTADO_SCHEMA.split(", ")])
-        profiles = new_lines.groupBy(*MOTHER_NATURAL_KEY).agg(
+        profiles = new.cells.groupBy(*MOTHER_NATURAL_KEY).agg(
             F.bool_and("is_adolescente").alias("is_adolescente"), F.min("nivel_escolar").alias("nivel_escolar")
         )
         added = profiles.join(current["dim_madre"].select(*MOTHER_NATURAL_KEY), MOTHER_NATURAL_KEY, "left_anti")
@@ -175,7 +177,7 @@ class IncrementalWarehouse:
             .withColumn("edad_madre", F.lit(None).cast("int"))
             .select(*[c.split()[0] for c in DIM_MADRE_SCHEMA.split(", ")])
         )
-        triples = new_lines.select(*DELIVERY_NATURAL_KEY).distinct().join(
+        triples = new.deliveries.join(
             current["dim_tipo_parto"].select(*DELIVERY_NATURAL_KEY), DELIVERY_NATURAL_KEY, "left_anti"
         )
         partos = _append_keys(triples, DELIVERY_NATURAL_KEY, "tipo_parto_key", current["dim_tipo_parto"]).select(
@@ -186,7 +188,7 @@ class IncrementalWarehouse:
             "contradicted_profiles": contradicted,
         }
         for name, df in added_rows.items():
-            df.coalesce(1).write.mode("append").parquet(self.path(name))
+            in_one_file(df).write.mode("append").parquet(self.path(name))
         return self.dims()
 
     def _cells_of_years(self, years: DataFrame, load: str) -> DataFrame:
@@ -209,7 +211,7 @@ class IncrementalWarehouse:
         years = added.join(cells.groupBy("anio").agg(F.coalesce(F.sum(before), F.lit(0)).alias("nacimientos_antes")), "anio")
         after = self.fact().groupBy(F.col("fecha_key").alias("anio")).agg(F.sum("total_nacimientos").alias("nacimientos_despues"))
         (
-            years.join(after, "anio").withColumn("corrida", F.lit(run)).coalesce(1)
+            in_one_file(years.join(after, "anio").withColumn("corrida", F.lit(run)))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("corrida").parquet(self.path("run_journal"))
         )
 

@@ -40,7 +40,7 @@ from starmart.plans.conform import (
     spread,
     year_value,
 )
-from starmart.session import cut_lineage, warehouse_root
+from starmart.session import cut_lineage, in_one_file, warehouse_root
 from starmart.sources.tables import FACT_SCHEMA, TABLE_SCHEMAS, Star, read_feed, read_star, read_table
 
 FACT_KEYS = ["fecha_key", "estado_key", "madre_key", "tipo_parto_key"]
@@ -266,7 +266,7 @@ def load_check_list(expected_states: int = cat.EXPECTED_STATES) -> list[Check]:
 def write_dimension(df: DataFrame, path: str) -> None:
     """Replace a dimension table (idempotent full overwrite)."""
     helper_cols = [c for c in df.columns if c.startswith("_")]
-    df.drop(*helper_cols).coalesce(1).write.mode("overwrite").parquet(path)
+    in_one_file(df.drop(*helper_cols)).write.mode("overwrite").parquet(path)
 
 
 def write_fact(fact: DataFrame, path: str) -> None:

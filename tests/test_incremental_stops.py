@@ -58,3 +58,16 @@ def test_stored_births_grow_with_their_values_not_with_their_lines(spark):
     assert {(r["anio"], r["nombre_estado"]): r["total_nacimientos"] for r in wh.births_by_natural_key().collect()} == {
         (2015, "A"): 4990, (2015, "B"): 5, (2016, "A"): 7,
     }
+
+
+def test_cells_of_a_run_do_not_multiply_by_institution(spark, monkeypatch):
+    wh = incremental.IncrementalWarehouse(spark, tempfile.mkdtemp(prefix="places-") + "/w")
+    raw, batches, catalog = made_up_feed(spark)
+    places = raw.where("lote_id = 1").crossJoin(spark.range(40).selectExpr("cast(id as int) as n"))
+    feed = places.withColumn("fila", places["n"]).withColumn("institucion", places["n"].cast("string")).drop("n")
+    whole, seen = incremental.IncrementalWarehouse._extend_dimensions, []
+    monkeypatch.setattr(incremental.IncrementalWarehouse, "_extend_dimensions", lambda self, new, *args: seen.append(new) or whole(self, new, *args))
+    wh.apply(feed, batches, catalog)
+    assert [(new.cells.count(), new.deliveries.count()) for new in seen] == [(1, 40)]
+    assert wh.dims()["dim_tipo_parto"].count() == 40
+    assert [r["total_nacimientos"] for r in wh.births_by_natural_key().collect()] == [400]

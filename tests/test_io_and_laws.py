@@ -178,6 +178,14 @@ def test_incremental_runs_converge_to_one_shot(spark):
     )
 
 
+def test_dimension_is_one_file_whose_writer_computes_no_other_partition(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="one-file-"), "dim")
+    warehouse.write_dimension(spark.range(0, 80, 1, 8).select(F.spark_partition_id().alias("computed_in")), path)
+    stored = spark.read.parquet(path)
+    assert len(stored.inputFiles()) == 1
+    assert {r["computed_in"] for r in stored.collect()} == set(range(8))
+
+
 def test_written_star_registers_in_catalog(spark):
     folder = data_folder(SMALL)
     target = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "dwh")
